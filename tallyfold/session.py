@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tallyfold",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "tallyfold",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -76,6 +78,17 @@ def save_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path`` when it names a local file, else None."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

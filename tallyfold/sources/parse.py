@@ -62,9 +62,12 @@ def parse_labeled_lines(lines: DataFrame, width: int = 11, deduplicate: bool = T
     src = distinct_lines(lines) if deduplicate else lines
     tokens = F.split(strip_line(F.col("line")), "[, ]", -1)
     staged = src.select(*LINE_KEY, "line", tokens.alias("_tok"))
-    valid = (F.size("_tok") == width + 1) & all_finite_numbers(F.col("_tok"))
+    checked = staged.select(
+        *LINE_KEY, "line", "_tok",
+        ((F.size("_tok") == width + 1) & all_finite_numbers(F.col("_tok"))).alias("_ok"))
+    valid = F.col("_ok")
     values = to_doubles(F.col("_tok"))
-    return staged.select(
+    return checked.select(
         *LINE_KEY, "line", _status(valid).alias("status"),
         F.when(valid, at(values, 0)).alias("label"),
         F.when(valid, F.slice(values, 2, width)).alias("features"))
@@ -80,9 +83,12 @@ def parse_wide_lines(lines: DataFrame, width: int = 90, deduplicate: bool = True
     src = distinct_lines(lines) if deduplicate else lines
     tokens = F.transform(F.split(drop_carriage_return(F.col("line")), ",", -1), lambda t: F.trim(t))
     staged = src.select(*LINE_KEY, "line", tokens.alias("_tok"))
-    valid = (F.size("_tok") == width + 1) & all_finite_numbers(F.col("_tok"))
+    checked = staged.select(
+        *LINE_KEY, "line", "_tok",
+        ((F.size("_tok") == width + 1) & all_finite_numbers(F.col("_tok"))).alias("_ok"))
+    valid = F.col("_ok")
     values = to_doubles(F.col("_tok"))
-    return staged.select(
+    return checked.select(
         *LINE_KEY, "line", _status(valid).alias("status"),
         F.when(valid, at(values, 0)).alias("year"),
         F.when(valid, F.slice(values, 2, width)).alias("features"))
@@ -109,13 +115,15 @@ def parse_census(lines: DataFrame, vocabularies: dict[str, Column], deduplicate:
         valid = valid & F.coalesce(is_finite_number(field[name]), F.lit(False))
     for name in CENSUS_CATEGORICAL:
         valid = valid & F.try_element_at(vocabularies[name], field[name]).isNotNull()
-    out = [*LINE_KEY, "line", _status(valid).alias("status")]
+    checked = staged.select(*LINE_KEY, "line", "_f", valid.alias("_ok"))
+    ok = F.col("_ok")
+    out = [*LINE_KEY, "line", _status(ok).alias("status")]
     for name in CENSUS_FIELDS:
         value = field[name]
         if name in CENSUS_NUMERIC:
             value = (value).try_cast("double")
-        out.append(F.when(valid, value).alias(name))
-    return staged.select(*out)
+        out.append(F.when(ok, value).alias(name))
+    return checked.select(*out)
 
 
 _PAIR_PATTERN = r"^[0-9]+:" + DECIMAL_PATTERN[1:]
@@ -144,10 +152,14 @@ def parse_libsvm(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
         lambda k: at(idx, k) > at(idx, k - 1))
     skipped = (F.col("_t") == F.lit("")) | F.col("_t").startswith("#")
-    valid = (~skipped) & F.coalesce(is_finite_number(at(F.col("_tok"), 0)), F.lit(False)) & shaped & ascending
+    checked = staged.select(
+        *LINE_KEY, "line", "_tok", skipped.alias("_skip"),
+        ((~skipped) & F.coalesce(is_finite_number(at(F.col("_tok"), 0)), F.lit(False))
+         & shaped & ascending).alias("_ok"))
+    skipped, valid = F.col("_skip"), F.col("_ok")
     status = (F.when(skipped, F.lit(SKIPPED)).when(valid, F.lit(EXAMPLE))
               .otherwise(F.lit(QUARANTINE)))
-    return staged.select(
+    return checked.select(
         *LINE_KEY, "line", status.alias("status"),
         F.when(valid, at(F.col("_tok"), 0).try_cast("double")).alias("label"),
         F.when(valid, F.transform(idx, lambda i: i - 1)).alias("indices"),
