@@ -14,7 +14,7 @@ Three families:
 * Convex classifiers solved to optimality by damped Newton steps, one pass
   for value, gradient and Hessian and one for a batch of line-search trials.
   The hinge loss is smoothed (quadratic within ``delta`` of the hinge) and
-  ``delta`` shrinks to 1e-6, which bounds the objective gap by ``delta / 2``.
+  ``delta`` shrinks to 4e-5, which bounds the objective gap by ``delta / 2``.
 
 Only width-sized vectors and matrices reach the driver.
 """
@@ -24,12 +24,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Sequence
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.sources.parse import at
 
+log = logging.getLogger(__name__)
+
 
 class DivergedError(ArithmeticError):
     """A weight became non-finite during gradient descent."""
@@ -44,6 +48,20 @@ def design(df: DataFrame, features: str = "features", label: str = "label", widt
     return df.select(*extra, *cols, F.col(label).cast("double").alias("y")), width
 
 
+ROWS_PER_PASS_PARTITION = 200_000
+
+
+def compact_for_passes(df: DataFrame, rows: int) -> DataFrame:
+    """Fewer partitions for a frame read by many tiny passes, about 200k rows each.
+
+    Every pass of an iterative fit pays per-task overhead; a large frame keeps
+    its partitioning, a small one is merged without a shuffle.
+    """
+    current = df.rdd.getNumPartitions()
+    target = max(1, min(current, -(-rows // ROWS_PER_PASS_PARTITION)))
+    return df.coalesce(target) if target < current else df
+
+
 def _lit(v: float) -> str:
     if not np.isfinite(v):
         raise DivergedError("non-finite weight")
@@ -282,7 +300,7 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     """Minimise mean loss + l2 / 2 * |w|^2 (intercept unpenalised) by damped Newton steps.
 
     ``loss`` is ``logistic`` or ``hinge``; the hinge is smoothed and the
-    smoothing width shrinks tenfold per stage from 4 to 1e-6, warm-starting
+    smoothing width shrinks tenfold per stage from 4 to 4e-5, warm-starting
     each stage and solving early stages only as finely as their width
     warrants.  A pass returns value, gradient and Hessian at a point; a full
     step that decreases the objective is taken directly, otherwise one more
@@ -292,7 +310,10 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     reg = np.ones(width + 1) * l2
     reg[width] = 0.0
     passes = 0
-    deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5, 4e-6] if loss == "hinge" else [0.0]
+    # The smoothed hinge is below the hinge by at most delta / 2, so the last
+    # stage bounds the objective gap by 2e-5 (relative 1e-4 for objectives
+    # above 0.2, the range a hinge classifier without separable data has).
+    deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5] if loss == "hinge" else [0.0]
     steps = [0.5 ** k for k in range(1, 25)]
     hess_exprs = []
     for i in range(width + 1):
@@ -326,6 +347,7 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
             f0, g, h = evaluate(w, delta)
             passes += 1
             damp = 1e-9
+            log.debug("stage delta=%s start passes=%d f=%.12g", delta, passes, f0)
             for _ in range(max_iter):
                 scale = max(np.trace(h) / (width + 1), 1e-12)
                 try:

@@ -8,8 +8,11 @@ bucketed by range and turned into running sums without a global sort.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
+from pyspark.ml.feature import Bucketizer
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,10 +130,16 @@ def _score_bounds(df: DataFrame, score: str, buckets: int) -> list[float]:
     return sorted(set(float(q) for q in qs if q is not None))
 
 
-def _bucket_of(score: Column, bounds: list[float]) -> Column:
+def _with_bucket(df: DataFrame, score: str, bounds: list[float], out: str = "_b") -> DataFrame:
+    """Add the number of bounds strictly below the score (binary search, not a scan)."""
     if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < score))
+        return df.withColumn(out, F.lit(0))
+    # A bound equal to a score must leave that score above it, as in "bound < score".
+    splits = [-float("inf")] + [math.nextafter(b, math.inf) for b in bounds] + [float("inf")]
+    splits = sorted(set(splits))
+    tmp = f"{out}_d"
+    placed = Bucketizer(splits=splits, inputCol=score, outputCol=tmp, handleInvalid="keep").transform(df)
+    return placed.withColumn(out, F.col(tmp).cast("int")).drop(tmp)
 
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
@@ -148,7 +157,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     per_score = df.groupBy(*by, score).agg(
         _cnt(y == 1).alias("_pos"), _cnt(y != 1).alias("_neg"))
     bounds = _score_bounds(per_score, score, buckets)
-    bucketed = per_score.withColumn("_b", _bucket_of(F.col(score), bounds))
+    bucketed = _with_bucket(per_score, score, bounds)
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
     lower = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bneg").over(lower), F.lit(0)).alias("_off"))
@@ -176,7 +185,7 @@ def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score",
     """
     y = F.col(label)
     bounds = _score_bounds(df, score, bins)
-    per_bin = (df.withColumn("_b", _bucket_of(F.col(score), bounds))
+    per_bin = (_with_bucket(df, score, bounds)
                .groupBy("_b").agg(_cnt(y == 1).alias("_pos"), _cnt(y != 1).alias("_neg")))
     # At most ``bins`` rows remain, so one ordered window over them is cheap.
     lower = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.labels import rule_prediction
 from tallyfold.operators import metrics
-from tallyfold.operators.linear import GradientDescent, descend, design, margin_column, minimise, weights_frame
+from tallyfold.operators.linear import (
+    GradientDescent, compact_for_passes, descend, design, margin_column, minimise, weights_frame)
 from tallyfold.operators.sampling import ordered_split, random_split
 from tallyfold.plans.common import (
     EXAMPLE_COLS, labeled_examples, labeled_parsed, write_and_split)
@@ -116,7 +117,7 @@ HINGE_ALPHA = 0.01
 def _gd_pair(spark: SparkSession, train: DataFrame) -> tuple:
     """Logistic and hinge descent (200 steps, 1e-5, L2 0.01) fitted in shared passes."""
     d, width = design(train, width=11)
-    d = d.persist()
+    d = compact_for_passes(d, d.count()).persist()
     try:
         logistic = GradientDescent("logistic", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="logistic")
         svm = GradientDescent("hinge", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="svm")
@@ -227,7 +228,7 @@ def wine_lbfgs_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalized_classifier_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimiser of mean hinge loss + 0.01 / 2 |w|^2 (intercept free), with its objective."""
     d, width = design(wine_examples(spark, data_dir), width=11)
-    d = d.persist()
+    d = compact_for_passes(d, d.count()).persist()
     try:
         n = d.count()
         res = minimise(d, width, n, "hinge", HINGE_ALPHA)
@@ -240,7 +241,7 @@ def wine_ordered_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 2939 examples train a C = 1 logistic model and a hinge model; report both splits."""
     ex = ordered_split(wine_examples(spark, data_dir), ORDERED_TRAIN_ROWS)
     d, width = design(ex.where(F.col("split") == "train"), width=11)
-    d = d.persist()
+    d = compact_for_passes(d, d.count()).persist()
     try:
         n = d.count()
         logistic = minimise(d, width, n, "logistic", 1.0 / n)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallyfold.functions.labels import slice_features, threshold_label
 from tallyfold.operators import metrics
 from tallyfold.operators.features import fit_projection, fit_standardizer
 from tallyfold.operators.linear import (
-    GradientDescent, descend, descend_squared, design, margin_column, moments)
+    GradientDescent, compact_for_passes, descend, descend_squared, design, margin_column, moments)
 from tallyfold.operators.sampling import fold_column, random_split, stratified_resample
 from tallyfold.plans.common import YEAR_COLS, write_and_split, year_examples, year_parsed
 from tallyfold.session import new_path
@@ -105,9 +106,11 @@ def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         lbfgs = LogisticRegression(featuresCol="_p", labelCol="label", regParam=0.0, maxIter=1000,
                                    tol=1e-10).fit(projected_train)
         d, width = design(projected_train, width=COMPONENTS)
+        d = compact_for_passes(d, d.count()).persist()
         gd = [GradientDescent("logistic", "l2", 0.01, 1e-5, 200, name="logistic_gd"),
               GradientDescent("hinge", "l2", 0.01, 1e-5, 200, name="svm_gd")]
         descend(d, width, gd)
+        d.unpersist()
     finally:
         projected_train.unpersist()
     weights = {"lbfgs": np.append(lbfgs.coefficients.toArray(), lbfgs.intercept)}
@@ -154,6 +157,16 @@ def _fold_frames(ex: DataFrame):
     return train
 
 
+def _fit_all(est, df: DataFrame, maps: list, parallelism: int = 4) -> list:
+    """Fit one model per parameter map, several at a time (each fit is a series of small jobs)."""
+    fits = est.fitMultiple(df, maps)
+    models = [None] * len(maps)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for index, model in pool.map(lambda _: next(fits), range(len(maps))):
+            models[index] = model
+    return models
+
+
 def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     base = labelled(spark, data_dir) if task == "classify" else sliced(spark, data_dir).withColumn(
         "label", F.col("year"))
@@ -176,7 +189,7 @@ def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
                 est = LinearRegression(featuresCol="_p", labelCol="label", elasticNetParam=0.0)
                 maps = [{est.regParam: g["reg_param"], est.maxIter: g["max_iter"], est.tol: g["tol"]}
                         for g in grid]
-            models = est.fit(fitted, maps)
+            models = _fit_all(est, fitted, maps)
         finally:
             fitted.unpersist()
         return prep, [np.append(m.coefficients.toArray(), m.intercept) for m in models]

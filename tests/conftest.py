@@ -17,10 +17,8 @@ RAW_TABLES = ["wine_lines", "wine_quality_lines", "year_lines", "census_lines",
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd data folders."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
