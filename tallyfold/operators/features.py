@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,26 +96,67 @@ class Projection:
         return F.array(*outs)
 
 
+def covariance(df: DataFrame, col: str, width: int, shift: np.ndarray | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and sample covariance (divisor n - 1) of an array column.
+
+    Each task accumulates shifted cross-products of its rows with NumPy over
+    Arrow batches and emits one partial row; the partials are summed by a
+    grouped aggregation, so only width x width numbers reach the driver.  The
+    shift (the column means, from one aggregation pass) keeps the sums well
+    conditioned.
+    """
+    if shift is None:
+        shift = fit_standardizer(df, col, width).mean
+    centre = np.asarray(shift, dtype=float)
+    size = width * width + width + 1
+
+    def partial(batches):
+        import pyarrow as pa
+        acc = np.zeros(size)
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            if len(values) == 0:
+                continue
+            x = values.reshape(-1, width) - centre
+            acc[:width * width] += (x.T @ x).reshape(-1)
+            acc[width * width:width * width + width] += x.sum(axis=0)
+            acc[-1] += x.shape[0]
+        yield pa.RecordBatch.from_pydict({"v": [acc.tolist()]})
+
+    parts = df.select(F.col(col)).mapInArrow(partial, "v array<double>")
+    sums = (parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
+            .collect())
+    total = np.zeros(size)
+    for r in sums:
+        total[r["i"]] = r["x"]
+    n = int(round(total[-1]))
+    if n < 1:
+        raise ValueError("no rows")
+    d = total[width * width:width * width + width] / n
+    cross = total[:width * width].reshape(width, width)
+    cov = (cross - n * np.outer(d, d)) / max(n - 1, 1)
+    return n, centre + d, (cov + cov.T) / 2.0
+
+
 def fit_projection(df: DataFrame, col: str, width: int, k: int = 10) -> Projection:
-    """Top-k eigenvectors of the sample covariance, via ``pyspark.ml.feature.PCA``.
+    """Top-k eigenvectors of the sample covariance, with their eigenvalues.
 
-    Each direction is signed so that its largest-magnitude entry is positive;
-    variances are the eigenvalues (explained share times the total variance).
+    The covariance is summed in parallel (:func:`covariance`); the width x
+    width eigenproblem is solved on the driver.  Each direction is signed so
+    that its largest-magnitude entry is positive.
     """
     if k > width or k < 1:
         raise ValueError(f"k must lie between 1 and the width {width}, got {k}")
-    vec = df.select(array_to_vector(F.col(col)).alias("v"))
-    model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
-    pc = model.pc.toArray().T
-    share = np.array(model.explainedVariance.toArray())
-    total = df.agg(*[F.var_samp(at(F.col(col), j)) for j in range(width)]).first()
-    trace = float(sum(v for v in total if v is not None))
+    _, _, cov = covariance(df, col, width)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
     comps = []
-    for comp in pc:
+    for j in order:
+        comp = vecs[:, j]
         if comp[np.argmax(np.abs(comp))] < 0:
             comp = -comp
         comps.append(comp)
-    return Projection(np.array(comps), share * trace)
+    return Projection(np.array(comps), vals[order])
 
 
 def vector_column(col: str) -> Column:

@@ -6,10 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,23 +83,35 @@ def stratified_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_resample(ex, KEY, "label", RESAMPLE_MEANS, SEED).select(*KEY, "label", "copy")
 
 
-def _prep_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        StandardScaler(inputCol="_v", outputCol="_s", withMean=True, withStd=True),
-        PCA(k=COMPONENTS, inputCol="_s", outputCol="_p")])
+class Prep:
+    """Scaling (mean, sample deviation) then an uncentred ten-component projection."""
 
+    def __init__(self, df: DataFrame, col: str = "features"):
+        self.scaler = fit_standardizer(df, col, USED_FEATURES)
+        scaled = df.select(self.scaler.transform(F.col(col)).alias("_s"))
+        self.projection = fit_projection(scaled, "_s", USED_FEATURES, COMPONENTS)
 
-def _with_vector(df: DataFrame) -> DataFrame:
-    return df.withColumn("_v", array_to_vector(F.col("features")))
+    def column(self, col: str = "features"):
+        return self.projection.transform(self.scaler.transform(F.col(col)))
+
+    def transform(self, df: DataFrame, out: str = "projected") -> DataFrame:
+        return df.withColumn(out, self.column())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [("mean", i, float(v)) for i, v in enumerate(self.scaler.mean)]
+        rows += [("sd", i, float(v)) for i, v in enumerate(self.scaler.sd)]
+        rows += [(f"component_{c + 1}", i, float(v))
+                 for c, comp in enumerate(self.projection.components) for i, v in enumerate(comp)]
+        spark.createDataFrame(rows, "part string, position int, value double").write.parquet(path)
 
 
 def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, oversample the rare class in train, scale and project, classify, report per split."""
     ex = random_split(labelled(spark, data_dir), KEY, (0.6, 0.4), SEED)
     train = stratified_resample(ex.where(F.col("split") == "train"), KEY, "label", RESAMPLE_MEANS, SEED)
-    prep = _prep_pipeline().fit(_with_vector(train))
-    projected_train = (prep.transform(_with_vector(train))
-                       .select(vector_to_array("_p").alias("features"), "label", F.col("_p")).persist())
+    prep = Prep(train)
+    projected_train = (train.select(prep.column().alias("features"), "label")
+                       .withColumn("_p", array_to_vector("features")).persist())
     try:
         lbfgs = LogisticRegression(featuresCol="_p", labelCol="label", regParam=0.0, maxIter=1000,
                                    tol=1e-10).fit(projected_train)
@@ -118,7 +128,7 @@ def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         if m.diverged:
             raise ArithmeticError(f"{m.name}: a weight became non-finite")
         weights[m.name] = m.weights
-    scored = prep.transform(_with_vector(ex)).select("split", "label", vector_to_array("_p").alias("features"))
+    scored = ex.select("split", "label", prep.column().alias("features"))
     reports = []
     for name, w in weights.items():
         s = scored.withColumn("prediction", (margin_column(w) > 0).cast("double"))
@@ -178,8 +188,8 @@ def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     def fit_models(part: DataFrame):
         if task == "classify":
             part = stratified_resample(part, KEY, "label", RESAMPLE_MEANS, SEED)
-        prep = _prep_pipeline().fit(_with_vector(part))
-        fitted = prep.transform(_with_vector(part)).select("_p", "label").persist()
+        prep = Prep(part)
+        fitted = part.select(array_to_vector(prep.column()).alias("_p"), "label").persist()
         try:
             if task == "classify":
                 est = LogisticRegression(featuresCol="_p", labelCol="label", elasticNetParam=0.0)
@@ -195,7 +205,7 @@ def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
         return prep, [np.append(m.coefficients.toArray(), m.intercept) for m in models]
 
     def measure(prep, weights, rows: DataFrame, by_setting: bool = True) -> DataFrame:
-        proj = prep.transform(_with_vector(rows)).select("label", vector_to_array("_p").alias("features"))
+        proj = rows.select("label", prep.column().alias("features"))
         scored = proj.select("label", F.explode(F.array(*[
             F.struct(F.lit(i).alias("setting"), margin_column(w).alias("score"))
             for i, w in enumerate(weights)])).alias("s")).select("label", "s.setting", "s.score")
@@ -228,12 +238,12 @@ def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     else:
         est = LinearRegression(featuresCol="_p", labelCol="label", elasticNetParam=0.0,
                                regParam=g["reg_param"], maxIter=g["max_iter"], tol=g["tol"])
-    pipeline = Pipeline(stages=_prep_pipeline().getStages() + [est])
-    refit = pipeline.fit(_with_vector(final_part))
-    refit.write().save(new_path(spark, f"year_tuned_{task}_model"))
-    last = refit.stages[-1]
+    prep_model = Prep(final_part)
+    last = est.fit(final_part.select(array_to_vector(prep_model.column()).alias("_p"), "label"))
+    saved = new_path(spark, f"year_tuned_{task}_model")
+    prep_model.save(spark, f"{saved}/prep")
+    last.write().save(f"{saved}/model")
     w = np.append(last.coefficients.toArray(), last.intercept)
-    prep_model = type(refit)(stages=refit.stages[:-1])
     test_value = measure(prep_model, [w], ex.where(F.col("split") == "test")).first()
     test_value = None if test_value is None else test_value["value"]
     metric = "auc" if task == "classify" else "rmse"
