@@ -49,3 +49,30 @@ def preview_first_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line set apart by the loads, with the table it came from (skipped comments excluded)."""
+    parts = [_parsed(spark, data_dir, t).where(F.col("status") == QUARANTINE)
+             .select(F.lit(t).alias("table_name"), "file_name", "line_no", "line") for t in RAW_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data set and feature position: count, mean, sample deviation, minimum and maximum."""
+    sets = {
+        "wine": labeled_examples(spark, data_dir, "wine_lines"),
+        "quality": labeled_examples(spark, data_dir, "wine_quality_lines"),
+        "year": year_examples(spark, data_dir),
+    }
+    cells = None
+    for name, df in sets.items():
+        part = df.select(F.lit(name).alias("dataset"), F.posexplode("features").alias("feature", "value"))
+        cells = part if cells is None else cells.unionByName(part)
+    return cells.groupBy("dataset", "feature").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max")).select(
+        "dataset", F.col("feature").cast("int"), "n", "mean", "stddev", "min", "max")

@@ -322,3 +322,23 @@ c AS (SELECT k, count(*) AS events FROM e GROUP BY k),
 g AS (SELECT unnest(range((SELECT min(k) FROM c), (SELECT max(k) FROM c) + 1)) AS k)
 SELECT to_timestamp(g.k * 2) AS window_start, CAST(coalesce(c.events, 0) AS BIGINT) AS events
 FROM g LEFT JOIN c ON g.k = c.k"""
+
+QUARANTINED_LINES_SQL = f"""WITH {WINE_CTE}, {QUALITY_CTE}, {YEAR_CTE}, {CENSUS_CTE}, {LIBSVM_CTE}
+SELECT 'wine_lines' AS table_name, file_name, line_no, line FROM ok_wine_lines WHERE NOT ok
+UNION ALL SELECT 'wine_quality_lines', file_name, line_no, line FROM ok_wine_quality_lines WHERE NOT ok
+UNION ALL SELECT 'year_lines', file_name, line_no, line FROM ok_year WHERE NOT ok
+UNION ALL SELECT 'census_lines', l.file_name, l.line_no, l.line FROM lines_census l
+          ANTI JOIN ex_census e ON l.file_name = e.file_name AND l.line_no = e.line_no
+UNION ALL SELECT 'sparse_lines', l.file_name, l.line_no, l.line FROM lines_points l
+          ANTI JOIN pts p ON l.file_name = p.file_name AND l.line_no = p.line_no
+          WHERE trim(l.line) <> '' AND NOT starts_with(trim(l.line), '#')"""
+
+FEATURE_SUMMARY_SQL = f"""WITH {WINE_CTE}, {QUALITY_CTE}, {YEAR_CTE},
+cells AS (
+  SELECT 'wine' AS dataset, i - 1 AS feature, features[i] AS value
+    FROM ex_wine_lines, range(1, 12) r(i) UNION ALL
+  SELECT 'quality', i - 1, features[i] FROM ex_wine_quality_lines, range(1, 12) r(i) UNION ALL
+  SELECT 'year', i - 1, features[i] FROM ex_year, range(1, 91) r(i))
+SELECT dataset, CAST(feature AS INTEGER) AS feature, CAST(count(*) AS BIGINT) AS n, avg(value) AS mean,
+       stddev_samp(value) AS stddev, min(value) AS min, max(value) AS max
+FROM cells GROUP BY dataset, feature"""
