@@ -296,7 +296,7 @@ class NewtonResult:
 
 
 def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
-             tol: float = 1e-11, max_iter: int = 40) -> NewtonResult:
+             tol: float = 1e-11, max_iter: int = 40, deltas: Sequence[float] | None = None) -> NewtonResult:
     """Minimise mean loss + l2 / 2 * |w|^2 (intercept unpenalised) by damped Newton steps.
 
     ``loss`` is ``logistic`` or ``hinge``; the hinge is smoothed and the
@@ -313,7 +313,8 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     # The smoothed hinge is below the hinge by at most delta / 2, so the last
     # stage bounds the objective gap by 2e-5 (relative 1e-4 for objectives
     # above 0.2, the range a hinge classifier without separable data has).
-    deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5] if loss == "hinge" else [0.0]
+    if deltas is None:
+        deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5] if loss == "hinge" else [0.0]
     steps = [0.5 ** k for k in range(1, 25)]
     hess_exprs = []
     for i in range(width + 1):
