@@ -167,7 +167,7 @@ def _fold_frames(ex: DataFrame):
     return train
 
 
-def _fit_all(est, df: DataFrame, maps: list, parallelism: int = 4) -> list:
+def _fit_all(est, df: DataFrame, maps: list, parallelism: int = 8) -> list:
     """Fit one model per parameter map, several at a time (each fit is a series of small jobs)."""
     fits = est.fitMultiple(df, maps)
     models = [None] * len(maps)

@@ -63,3 +63,15 @@ def test_csv_readers(spark, tmp_path):
                            T.StructField("w", T.DoubleType())])
     row = read_mixed_csv(spark, str(mixed), schema).first()
     assert (row["age"], row["work"], row["w"]) == (44.0, "Private", 120500.0)
+
+
+def test_text_folder_lines_are_numbered(spark, tmp_path):
+    from tallyfold.sources.lines import line_counts, read_text_lines
+    (tmp_path / "a.txt").write_text("x y\n\nz\n")
+    (tmp_path / "b.txt").write_text("only")
+    rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"])
+                  for r in read_text_lines(spark, str(tmp_path)).collect())
+    assert rows == [("a.txt", 1, "x y"), ("a.txt", 2, ""), ("a.txt", 3, "z"), ("b.txt", 1, "only")]
+    doubled = read_text_lines(spark, str(tmp_path)).unionByName(read_text_lines(spark, str(tmp_path / "a.txt")))
+    counts = line_counts(doubled).first()
+    assert counts["lines"] == 4 and counts["repeated_rows"] == 3
