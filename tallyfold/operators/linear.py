@@ -55,7 +55,8 @@ def compact_for_passes(df: DataFrame, rows: int) -> DataFrame:
     """Fewer partitions for a frame read by many tiny passes, about 200k rows each.
 
     Every pass of an iterative fit pays per-task overhead; a large frame keeps
-    its partitioning, a small one is merged without a shuffle.
+    its partitioning, a small one is merged without a shuffle.  Apply it on
+    top of a persisted frame so the merge reads cached blocks.
     """
     current = df.rdd.getNumPartitions()
     target = max(1, min(current, -(-rows // ROWS_PER_PASS_PARTITION)))

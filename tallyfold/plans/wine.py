@@ -117,13 +117,14 @@ HINGE_ALPHA = 0.01
 def _gd_pair(spark: SparkSession, train: DataFrame) -> tuple:
     """Logistic and hinge descent (200 steps, 1e-5, L2 0.01) fitted in shared passes."""
     d, width = design(train, width=11)
-    d = compact_for_passes(d, d.count()).persist()
+    base = d.persist()
     try:
+        d = compact_for_passes(base, base.count())
         logistic = GradientDescent("logistic", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="logistic")
         svm = GradientDescent("hinge", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="svm")
         descend(d, width, [logistic, svm])
     finally:
-        d.unpersist()
+        base.unpersist()
     for m in (logistic, svm):
         if m.diverged:
             raise ArithmeticError(f"{m.name}: a weight became non-finite")
@@ -228,12 +229,12 @@ def wine_lbfgs_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def penalized_classifier_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimiser of mean hinge loss + 0.01 / 2 |w|^2 (intercept free), with its objective."""
     d, width = design(wine_examples(spark, data_dir), width=11)
-    d = compact_for_passes(d, d.count()).persist()
+    base = d.persist()
     try:
-        n = d.count()
-        res = minimise(d, width, n, "hinge", HINGE_ALPHA)
+        n = base.count()
+        res = minimise(compact_for_passes(base, n), width, n, "hinge", HINGE_ALPHA)
     finally:
-        d.unpersist()
+        base.unpersist()
     return weights_frame(spark, res.weights, {"objective": res.objective})
 
 
@@ -241,13 +242,14 @@ def wine_ordered_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 2939 examples train a C = 1 logistic model and a hinge model; report both splits."""
     ex = ordered_split(wine_examples(spark, data_dir), ORDERED_TRAIN_ROWS)
     d, width = design(ex.where(F.col("split") == "train"), width=11)
-    d = compact_for_passes(d, d.count()).persist()
+    base = d.persist()
     try:
-        n = d.count()
+        n = base.count()
+        d = compact_for_passes(base, n)
         logistic = minimise(d, width, n, "logistic", 1.0 / n)
         hinge = minimise(d, width, n, "hinge", HINGE_ALPHA)
     finally:
-        d.unpersist()
+        base.unpersist()
     reports = [_report(ex.withColumn("prediction", (margin_column(r.weights) > 0).cast("double")), name)
                for name, r in (("logistic", logistic), ("hinge", hinge))]
     return _union(reports)

@@ -116,11 +116,10 @@ def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         lbfgs = LogisticRegression(featuresCol="_p", labelCol="label", regParam=0.0, maxIter=1000,
                                    tol=1e-10).fit(projected_train)
         d, width = design(projected_train, width=COMPONENTS)
-        d = compact_for_passes(d, d.count()).persist()
+        d = compact_for_passes(d, projected_train.count())
         gd = [GradientDescent("logistic", "l2", 0.01, 1e-5, 200, name="logistic_gd"),
               GradientDescent("hinge", "l2", 0.01, 1e-5, 200, name="svm_gd")]
         descend(d, width, gd)
-        d.unpersist()
     finally:
         projected_train.unpersist()
     weights = {"lbfgs": np.append(lbfgs.coefficients.toArray(), lbfgs.intercept)}

@@ -32,7 +32,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     file's lines in order, so each file is read whole by one task
     (``wholetext``) and split there; files are many and each is bounded in size.
     """
-    whole = (spark.read.option("wholetext", "true").text(path)
+    whole = (spark.read.text(path, wholetext=True)
              .select(F.input_file_name().alias("file_name"), F.col("value")))
     lines = F.split(F.col("value"), "\n", -1)
     # A final newline ends the last line rather than starting an empty one.
