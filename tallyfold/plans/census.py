@@ -107,7 +107,13 @@ def census_category_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features with at most 41 distinct values and the code of each value (0.0 first)."""
     vec = vectors(spark, data_dir).select(array_to_vector("features").alias("v"))
     model = VectorIndexer(inputCol="v", outputCol="c", maxCategories=MAX_CATEGORIES).fit(vec)
-    rows = [(int(f), float(v), int(c)) for f, mapping in model.categoryMaps.items() for v, c in mapping.items()]
+    rows = []
+    for feature, mapping in model.categoryMaps.items():
+        # 0.0 keeps code 0 when present; every other value is numbered 1, 2, ... in order.
+        others = sorted(float(v) for v in mapping if float(v) != 0.0)
+        if any(float(v) == 0.0 for v in mapping):
+            rows.append((int(feature), 0.0, 0))
+        rows += [(int(feature), v, i + 1) for i, v in enumerate(others)]
     return spark.createDataFrame(rows, "feature int, value double, code int")
 
 
