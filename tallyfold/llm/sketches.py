@@ -89,35 +89,59 @@ def differing_digests(cells: Column, other: Column) -> Column:
                        lambda end: F.when(F.forall(end["cells"], lambda c: c == 0), end["found"]))
 
 
-def count_differences(pairs: DataFrame) -> DataFrame:
-    """How many paragraphs only one of two texts has, for each pair: pair, n_differing.
+def compare_digests(pairs: DataFrame) -> DataFrame:
+    """How alike two texts are, by the paragraphs that only one of them has: pair, n_differing, likeness.
 
     Takes ``pair`` (unique, any type), the digests ``a`` and ``b`` of both
     texts and their sketches ``cells_a`` and ``cells_b``.  Pairs whose sketches
-    get stuck are retried with larger ones until all are solved.
+    get stuck are retried with larger ones until all are solved.  Likeness is
+    shared paragraphs by all paragraphs, from 0 to 1; two texts without any are
+    alike.
     """
     spark = pairs.sparkSession
-    found = F.size(differing_digests(F.col("cells_a"), F.col("cells_b")))
-    tried = save_table(pairs.select("pair", "a", "b", F.lit(0).cast("long").alias("part"),
-                                    F.nullif(found, F.lit(-1)).alias("n")), new_path(spark, "differences"))
-    solved, attempt = [tried], 0
+    found = F.array_size(differing_digests(F.col("cells_a"), F.col("cells_b"))).alias("n")
+    total = (F.size("a") + F.size("b")).alias("total")
+    tried = save_table(pairs.select("pair", total, F.lit(0).cast("long").alias("part"), "a", "b", found), new_path(spark, "compared"))
+    attempts = [tried]
     while not (stuck := tried.where("n is null")).isEmpty():
-        attempt += 1
-        parts = F.ceil((F.size("a") + F.size("b")) / PART_DIGESTS) * 2 ** (attempt - 1) + 1
-        side = stuck.select("pair", "part", parts.alias("parts"), "a", "b")
-        rows = reduce(DataFrame.union, [side.select("pair", "part", "parts", F.lit(s).alias("side"), F.explode(s).alias("d"))
+        parts = F.greatest(F.lit(2 ** len(attempts)), F.ceil((F.size("a") + F.size("b")) / PART_DIGESTS))
+        side = stuck.select("pair", "total", "part", parts.alias("parts"), "a", "b")
+        rows = reduce(DataFrame.union, [side.select("pair", "total", "part", "parts", F.lit(s).alias("side"), F.explode(s).alias("d"))
                                         for s in ("a", "b")])
-        within = F.pmod(F.xxhash64("d", F.lit(attempt)), F.col("parts"))
-        divided = (rows.groupBy("pair", F.xxhash64("part", within).alias("part"))
-                   .agg(*[F.collect_list(F.when(F.col("side") == s, F.col("d"))).alias(s) for s in ("a", "b")]))
-        tried = save_table(
-            divided.withColumns({"cells_a": sketch(F.col("a")), "cells_b": sketch(F.col("b"))})
-            .select("pair", "a", "b", "part", F.nullif(found, F.lit(-1)).alias("n")), new_path(spark, "differences"))
-        solved.append(tried)
-    counts = reduce(DataFrame.union, [t.where("n is not null").select("pair", "n") for t in solved])
-    return counts.groupBy("pair").agg(F.sum("n").alias("n_differing"))
-
-
-def likeness(size_a: Column, size_b: Column, n_differing: Column) -> Column:
-    """Shared paragraphs by all paragraphs of both texts, from 0 to 1; two texts without any are alike."""
-    return F.when(size_a + size_b == 0, 1.0).otherwise((size_a + size_b - n_differing) / (size_a + size_b + n_differing))
+        divided = (rows.groupBy("pair", "total", F.xxhash64("part", F.pmod(F.xxhash64("d", F.lit(len(attempts))), "parts")).alias("part"))
+                   .agg(*[F.collect_list(F.when(F.col("side") == s, F.col("d"))).alias(s) for s in ("a", "b")])
+                   .withColumns({"cells_a": sketch(F.col("a")), "cells_b": sketch(F.col("b"))}))
+        tried = save_table(divided.select("pair", "total", "part", "a", "b", found), new_path(spark, "compared"))
+        attempts.append(tried)
+    solved = reduce(DataFrame.union, [t.where("n is not null").select("pair", "total", "n") for t in attempts])
+    differing = F.col("n_differing")
+    return (solved.groupBy("pair").agg(F.max("total").alias("total"), F.sum("n").alias("n_differing"))
+            .select("pair", "n_differing", F.when(F.col("total") == 0, 1.0)
+                    .otherwise((F.col("total") - differing) / (F.col("total") + differing)).alias("likeness")))
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of two versions of each document, and how alike the versions and neighbouring documents are.
+
+    Takes doc_id (unique), text, edited and next_id, the document to compare
+    with.  Returns doc_id, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited and near_next.  Null texts count as empty.
+    """
+    spark = versions.sparkSession
+    digests = save_table(versions.select(
+        "doc_id", "next_id", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"),
+        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("edited")),
+        new_path(spark, "digests"))
+    cells = save_table(digests.withColumns({"own_cells": sketch(F.col("own")), "edited_cells": sketch(F.col("edited"))}),
+                       new_path(spark, "sketches"))
+    following = cells.select(F.col("doc_id").alias("next_id"), F.col("own").alias("b"), F.col("own_cells").alias("cells_b"))
+    pairs = cells.select(F.struct("doc_id", F.lit("edited").alias("to")).alias("pair"), F.col("own").alias("a"),
+                         F.col("edited").alias("b"), F.col("own_cells").alias("cells_a"), F.col("edited_cells").alias("cells_b"))
+    pairs = pairs.union(cells.join(following, "next_id").select(
+        F.struct("doc_id", F.lit("next").alias("to")), F.col("own").alias("a"), "b", F.col("own_cells").alias("cells_a"), "cells_b"))
+    near = (compare_digests(pairs).groupBy(F.col("pair.doc_id").alias("doc_id"))
+            .agg(*[F.max(F.when(F.col("pair.to") == to, F.col("likeness"))).alias(f"near_{to}") for to in ("edited", "next")]))
+    return (cells.join(near, "doc_id")
+            .select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own_cells")).alias("fingerprint"),
+                    fingerprint_text(F.col("edited_cells")).alias("edited_fingerprint"), "near_edited", "near_next"))
