@@ -63,7 +63,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
     stream = save_table(tokenized(docs, vocabulary, end_id), new_path(spark, "tokens"))
     # One row for each partition of the input, however many documents it holds.
     totals = stream.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    offsets = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("part_offset"))
+    offsets = save_table(
+        totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("part_offset")),
+        new_path(spark, "offsets"))
     first, last = F.col("at"), F.col("at") + F.col("doc_tokens") - 1
     border = F.greatest(F.col("sequence_id") * window, first)
     piece_end = F.least((F.col("sequence_id") + 1) * window, last + 1)
