@@ -10,7 +10,7 @@ from tallyfold.session import new_path, save_table, table_path
 
 def _line_keys(text: Column) -> Column:
     """Hashes of the distinct lines of a text that are not blank."""
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
