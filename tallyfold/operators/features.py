@@ -12,47 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyfold.sources.parse import at
 
-# A dictionary larger than this is not inlined as a literal map.
-MAX_INLINE_ENTRIES = 100_000
-
-
-def vocabulary_maps(vocab: DataFrame, column: str = "column_name", category: str = "category",
-                    code: str = "code") -> dict[str, Column]:
-    """Literal maps category -> code per dictionary column, from a small vocabulary table.
-
-    The table's size is checked first; dictionaries are inlined only when
-    they are small enough to ship inside the plan.
-    """
-    rows = vocab.select(column, category, code).distinct().limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(rows) > MAX_INLINE_ENTRIES:
-        raise ValueError("vocabulary too large to inline; encode with a join instead")
-    grouped: dict[str, list] = {}
-    for r in rows:
-        grouped.setdefault(r[column], []).append((r[category], int(r[code])))
-    maps = {}
-    for name, pairs in grouped.items():
-        flat = []
-        for cat, c in sorted(pairs, key=lambda p: p[1]):
-            flat += [F.lit(cat), F.lit(c)]
-        maps[name] = F.create_map(*flat)
-    return maps
-
-
-def dictionary_encode(df: DataFrame, maps: dict[str, Column], columns: Sequence[str]) -> DataFrame:
-    """Replace each listed column by its code; a value missing from its dictionary fails the job."""
-    out = df
-    for c in columns:
-        code = F.try_element_at(maps[c], F.trim(F.col(c)))
-        out = out.withColumn(c, F.when(code.isNull(), F.raise_error(
-            F.concat(F.lit(f"unknown {c} category: "), F.coalesce(F.col(c), F.lit("null")))))
-            .otherwise(code).cast("int"))
-    return out
-
-
-def assemble(columns: Sequence[str]) -> Column:
-    """Cast columns to double and pack them in order into array<double>."""
-    return F.array(*[F.col(c).cast("double") for c in columns])
-
 
 @dataclass
 class Standardizer:
@@ -157,11 +116,3 @@ def fit_projection(df: DataFrame, col: str, width: int, k: int = 10) -> Projecti
             comp = -comp
         comps.append(comp)
     return Projection(np.array(comps), vals[order])
-
-
-def vector_column(col: str) -> Column:
-    return array_to_vector(F.col(col))
-
-
-def array_column(col: str) -> Column:
-    return vector_to_array(F.col(col))

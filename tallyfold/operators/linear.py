@@ -289,6 +289,10 @@ def _hinge_value_sql(margin: str) -> str:
     return f"greatest(0D, 1D - (2D * y - 1D) * {margin})"
 
 
+#: A hinge fit ends once its objective is this close to the minimum, relative to itself.
+HINGE_GAP = 5e-5
+
+
 @dataclass
 class NewtonResult:
     weights: np.ndarray
@@ -296,63 +300,22 @@ class NewtonResult:
     passes: int
 
 
-MAX_MARGIN_POINTS = 500
-
+def _hinge_gap(design_df: DataFrame, width: int, l2: float, w: np.ndarray, delta: float) -> tuple[float, float]:
+    """The hinge objective at ``w`` and how far above the minimum it can be, from one pass.
 
-def _finish_hinge(design_df: DataFrame, width: int, n: int, l2: float, w: np.ndarray,
-                  delta: float) -> tuple[np.ndarray, float, bool] | None:
-    """Exact hinge optimum for the support pattern of a smoothed solution.
-
-    At the smoothed optimum, examples with margin z <= 1 - delta pay the
-    full hinge, those in (1 - delta, 1) are the candidates to sit exactly on
-    the margin and the rest pay nothing.  Fixing that pattern, the optimality
-    conditions are linear in the margin multipliers and the intercept; the
-    candidates are few (at most MAX_MARGIN_POINTS are gathered, else nothing
-    is tried).  Returns the weights, their exact objective and whether the
-    optimality conditions hold (multipliers within [0, 1] and every example
-    on its assumed side of the margin), or None.
+    Each example's share of the smoothed slope is a dual variable in [0, 1];
+    the dual objective at these bounds the minimum from below.
     """
     xs = [f"x{j}" for j in range(width)]
-    m = _margin_sql(w)
-    lo = _lit(1.0 - delta)
-    staged = design_df.selectExpr(*xs, "(2D * y - 1D) AS s", f"(2D * y - 1D) * ({m}) AS z")
-    sums = staged.selectExpr(
-        *[f"sum(CASE WHEN z <= {lo} THEN s * {x} ELSE 0D END)" for x in xs],
-        f"sum(CASE WHEN z <= {lo} THEN s ELSE 0D END)",
-        f"sum(CASE WHEN z > {lo} AND z < 1D THEN 1 ELSE 0 END)").first()
-    count = int(sums[width + 1] or 0)
-    if count == 0 or count > MAX_MARGIN_POINTS or l2 <= 0:
-        return None
-    g_a = np.array([float(v or 0.0) for v in sums[:width]])
-    c_a = float(sums[width] or 0.0)
-    rows = staged.where(f"z > {lo} AND z < 1D").select(*xs, "s").limit(MAX_MARGIN_POINTS + 1).collect()
-    xm = np.array([[float(r[x]) for x in xs] for r in rows])
-    sm = np.array([float(r["s"]) for r in rows])
-    k = len(rows)
-    scale = n * l2
-    a = np.zeros((k + 1, k + 1))
-    rhs = np.zeros(k + 1)
-    a[:k, :k] = (sm[:, None] * sm[None, :]) * (xm @ xm.T) / scale
-    a[:k, k] = sm
-    rhs[:k] = 1.0 - sm * (xm @ g_a) / scale
-    a[k, :k] = sm
-    rhs[k] = -c_a
-    sol = np.linalg.lstsq(a, rhs, rcond=None)[0]
-    in_range = bool(np.all(sol[:k] >= -1e-9) and np.all(sol[:k] <= 1.0 + 1e-9))
-    lam, b = np.clip(sol[:k], 0.0, 1.0), sol[k]
-    weights = np.append((g_a + xm.T @ (lam * sm)) / scale, b)
-    if not np.all(np.isfinite(weights)):
-        return None
-    # One pass: exact objective, and examples whose side of the margin changed.
-    eps = _lit(1e-9)
-    row = (staged.selectExpr("z AS z0", f"s * ({_margin_sql(weights)}) AS z1")
-           .selectExpr(f"avg(greatest(0D, 1D - z1))",
-                       f"sum(CASE WHEN z0 <= {lo} AND z1 > 1D + {eps} THEN 1 "
-                       f"WHEN z0 >= 1D AND z1 < 1D - {eps} THEN 1 "
-                       f"WHEN z0 > {lo} AND z0 < 1D AND abs(z1 - 1D) > {eps} THEN 1 ELSE 0 END)").first())
-    value = float(row[0]) + 0.5 * l2 * float(np.sum(weights[:width] ** 2))
-    optimal = in_range and int(row[1] or 0) == 0
-    return weights, value, optimal
+    share = f"least(1D, greatest(0D, (1D - z) / {_lit(delta)}))"
+    row = (design_df.selectExpr(*xs, "(2D * y - 1D) AS s", f"(2D * y - 1D) * ({_margin_sql(w)}) AS z")
+           .selectExpr(*xs, "s", "z", f"{share} AS a")
+           .selectExpr("avg(greatest(0D, 1D - z))", "avg(a)", "avg(a * s)", *[f"avg(a * s * {x})" for x in xs]).first())
+    loss, shares, balance, *pull = map(float, row)
+    value = loss + 0.5 * l2 * float(np.sum(w[:width] ** 2))
+    # The shares of both classes must balance; what they lack is charged at the intercept's size.
+    bound = shares - float(np.sum(np.square(pull))) / (2 * l2) - abs(balance) * (1 + abs(float(w[width])))
+    return value, value - bound
 
 
 def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
@@ -364,7 +327,8 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     each stage and solving early stages only as finely as their width
     warrants.  A pass returns value, gradient and Hessian at a point; a full
     step that decreases the objective is taken directly, otherwise one more
-    pass tries a ladder of step lengths.
+    pass tries a ladder of step lengths.  A hinge fit ends at the first stage
+    whose duality gap is small enough.
     """
     xs = [f"x{j}" for j in range(width)]
     reg = np.ones(width + 1) * l2
@@ -401,7 +365,6 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
         return f, g, h + np.diag(reg)
 
     w = np.zeros(width + 1)
-    best = None
     with _quiet_planning(design_df):
         for stage, delta in enumerate(deltas):
             final = stage == len(deltas) - 1
@@ -446,19 +409,15 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
                 w = chosen
                 f0, g, h = evaluate(w, delta)
                 passes += 1
-            if loss == "hinge" and delta <= 4e-4:
-                finished = _finish_hinge(design_df, width, n, l2, w, delta)
-                passes += 3
-                log.debug("finish at delta=%s: %s", delta, None if finished is None else finished[1:])
-                if finished is not None and (best is None or finished[1] < best[1]):
-                    best = finished
-                if best is not None and best[2]:
-                    return NewtonResult(best[0], best[1], passes)
+            if loss == "hinge" and l2 > 0:
+                value, gap = _hinge_gap(design_df, width, l2, w, delta)
+                passes += 1
+                log.debug("objective %.12g, gap %.3g at delta=%s", value, gap, delta)
+                if gap <= HINGE_GAP * value:
+                    return NewtonResult(w, value, passes)
         final_sql = _hinge_value_sql("m") if loss == "hinge" else _loss_terms(loss, "m", 0.0)[0]
         objective = (design_df.selectExpr("y", f"{_margin_sql(w)} AS m").selectExpr(f"avg({final_sql})")
                      .first()[0] + 0.5 * float(np.sum(reg * w * w)))
-    if best is not None and best[1] < objective:
-        return NewtonResult(best[0], best[1], passes + 1)
     return NewtonResult(w, float(objective), passes + 1)
 
 

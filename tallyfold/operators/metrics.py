@@ -121,6 +121,11 @@ def rmse(df: DataFrame, label: str = "label", prediction: str = "prediction",
     return m.select(*by, "n", F.sqrt("mse").alias("rmse"))
 
 
+def root_mean_square(residual: Column, scale: float) -> Column:
+    """Root of the mean squared residual, squared at ``scale`` so that huge but finite residuals don't overflow."""
+    return F.sqrt(F.avg(F.pow(residual / F.lit(scale), 2))) * F.lit(scale)
+
+
 def _score_bounds(df: DataFrame, score: str, buckets: int) -> list[float]:
     if buckets <= 1:
         return []

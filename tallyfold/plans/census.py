@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.dictionaries import with_codes
 from tallyfold.functions.labels import substring_label
 from tallyfold.operators import metrics
-from tallyfold.operators.features import vocabulary_maps
 from tallyfold.operators.sampling import random_split
 from tallyfold.plans.common import lines, write_and_split
 from tallyfold.session import new_path, table_path
@@ -36,13 +36,16 @@ MAX_CATEGORIES = 41
 TREE = dict(impurity="gini", maxDepth=5, maxBins=64, minInstancesPerNode=1, minInfoGain=0.0)
 
 
-def _maps(spark: SparkSession, data_dir: str):
-    vocab = spark.read.parquet(table_path(data_dir, "census_vocab"))
-    return vocabulary_maps(vocab)
+def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "census_vocab"))
+
+
+def with_category_codes(examples: DataFrame, vocab: DataFrame) -> DataFrame:
+    return with_codes(examples, vocab, {c: F.col(c) for c in CENSUS_CATEGORICAL})
 
 
 def census_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_census(lines(spark, data_dir, "census_lines"), _maps(spark, data_dir))
+    return parse_census(lines(spark, data_dir, "census_lines"), vocabulary(spark, data_dir))
 
 
 def census_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +66,8 @@ def census_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid examples with every categorical column replaced by its dictionary code."""
-    maps = _maps(spark, data_dir)
-    ex = census_examples(spark, data_dir)
-    return ex.select(*KEY, *[
-        F.try_element_at(maps[c], F.col(c)).cast("int").alias(c) if c in CENSUS_CATEGORICAL else F.col(c)
-        for c in CENSUS_FIELDS])
+    ex = with_category_codes(parse_census_lines(spark, data_dir), vocabulary(spark, data_dir))
+    return ex.select(*KEY, *[F.col(f"{c}_code").alias(c) if c in CENSUS_CATEGORICAL else F.col(c) for c in CENSUS_FIELDS])
 
 
 def census_dictionary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,8 @@ def census_dictionary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("census lines set apart for unknown categories: %d", unknown)
     report = new_path(spark, "census_unknown_count")
     spark.createDataFrame([(int(unknown),)], "lines_set_apart long").write.parquet(report)
-    maps = _maps(spark, data_dir)
-    ex = parsed.where(F.col("status") == EXAMPLE)
-    return ex.select(*KEY, *[F.try_element_at(maps[c], F.col(c)).cast("int").alias(c)
-                             for c in CENSUS_CATEGORICAL])
+    ex = with_category_codes(parsed.where(F.col("status") == EXAMPLE), vocabulary(spark, data_dir))
+    return ex.select(*KEY, *[F.col(f"{c}_code").alias(c) for c in CENSUS_CATEGORICAL])
 
 
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +117,12 @@ def census_category_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line with 15 fields: (column_name, value) for each category missing from its dictionary."""
-    maps = _maps(spark, data_dir)
     src = distinct_lines(lines(spark, data_dir, "census_lines"))
     staged = src.select(*KEY, census_fields(F.col("line")).alias("_f")).where(F.size("_f") == len(CENSUS_FIELDS))
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), at(F.col("_f"), CENSUS_FIELDS.index(c)).alias("value"),
-                 F.try_element_at(maps[c], at(F.col("_f"), CENSUS_FIELDS.index(c))).isNull().alias("missing"))
-        for c in CENSUS_CATEGORICAL])
+    values = {c: at(F.col("_f"), CENSUS_FIELDS.index(c)) for c in CENSUS_CATEGORICAL}
+    staged = with_codes(staged, vocabulary(spark, data_dir), values)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), value.alias("value"), F.col(f"{c}_code").isNull().alias("missing"))
+                        for c, value in values.items()])
     return (staged.select(*KEY, F.explode(entries).alias("e"))
             .where(F.col("e.missing")).select(*KEY, "e.column_name", "e.value"))
 

@@ -43,7 +43,3 @@ def libsvm_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_and_split(spark: SparkSession, parsed: DataFrame, name: str, cols: list[str]) -> Parsed:
     """Write the parsed lines of a job (examples and quarantine) and read both back."""
     return write_parsed(parsed, new_path(spark, name), cols)
-
-
-def valid_only(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == EXAMPLE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators import metrics
 from tallyfold.operators.linear import (
     GradientDescent, descend, descend_squared, design, lasso, least_squares, margin_column, moments, weights_frame)
+from tallyfold.operators.metrics import root_mean_square
 from tallyfold.operators.sampling import ordered_split, random_split
 from tallyfold.plans.common import EXAMPLE_COLS, labeled_examples, labeled_parsed, write_and_split
 from tallyfold.sources.parse import at
@@ -108,15 +109,16 @@ def _split_errors(scored: DataFrame, fits: list[tuple[str, np.ndarray | None, bo
         if diverged:
             aggs.append(F.lit(None).cast("double").alias(f"m{k}"))
         else:
-            aggs.append(F.avg(F.pow(F.col("label") - margin_column(w), 2)).alias(f"m{k}"))
+            scale = max(1.0, float(abs(w).max()))
+            aggs.append(root_mean_square(F.col("label") - margin_column(w), scale).alias(f"m{k}"))
     per_split = scored.groupBy("split").agg(*aggs)
     parts = []
     for k, (name, w, diverged) in enumerate(fits):
         cols = [F.lit(name).alias("model"), F.col("split"), F.col("n")]
         if with_mse:
-            cols += [F.col(f"m{k}").alias("mse"), F.sqrt(F.col(f"m{k}")).alias("rmse")]
+            cols += [F.pow(f"m{k}", F.lit(2)).alias("mse"), F.col(f"m{k}").alias("rmse")]
         else:
-            cols += [F.lit(bool(diverged)).alias("diverged"), F.sqrt(F.col(f"m{k}")).alias("rmse")]
+            cols += [F.lit(bool(diverged)).alias("diverged"), F.col(f"m{k}").alias("rmse")]
         parts.append(per_split.select(*cols))
     out = parts[0]
     for p in parts[1:]:
@@ -126,7 +128,7 @@ def _split_errors(scored: DataFrame, fits: list[tuple[str, np.ndarray | None, bo
 
 def quality_gd_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain, lasso and ridge descent on raw features of the train split; error per split."""
-    ex = random_split(quality_examples(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    ex = random_split(parse_quality_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
     d, width = design(ex.where(F.col("split") == "train"), width=WIDTH)
     models = [GradientDescent("squared", "none", 0.0, 1e-3, 100, name="linear"),
               GradientDescent("squared", "l1", 0.01, 1e-3, 100, name="lasso"),
@@ -138,7 +140,7 @@ def quality_gd_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ordered_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares, ridge and lasso on the first 2939 examples; squared error per split."""
-    ex = ordered_split(quality_examples(spark, data_dir), ORDERED_TRAIN_ROWS)
+    ex = ordered_split(parse_quality_lines(spark, data_dir), ORDERED_TRAIN_ROWS)
     d, width = design(ex.where(F.col("split") == "train"), width=WIDTH)
     mom = moments(d, width)
     fits = [("least_squares", least_squares(mom), False),

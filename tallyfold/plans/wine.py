@@ -131,37 +131,33 @@ def _gd_pair(spark: SparkSession, train: DataFrame) -> tuple:
     return logistic, svm
 
 
-def _saved_gd_pair(spark: SparkSession, data_dir: str):
-    """Whole-data logistic and hinge descent weights, fitted once and saved."""
+def _fit_and_save(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
+    """Logistic and hinge descent weights of the whole table, fitted anew and saved for scoring."""
     source = table_path(data_dir, "wine_lines")
-    paths = {name: model_path(spark, f"wine_gd_{name}", source) for name in ("logistic", "svm")}
-    saved = {name: load_weights(spark, p) for name, p in paths.items()}
-    if all(v is not None for v in saved.values()):
-        return saved
-    logistic, svm = _gd_pair(spark, wine_examples(spark, data_dir))
-    save_weights(spark, paths["logistic"], logistic.weights)
-    save_weights(spark, paths["svm"], svm.weights)
-    return {"logistic": logistic.weights, "svm": svm.weights}
+    fitted = {m.name: m.weights for m in _gd_pair(spark, parse_wine_lines(spark, data_dir))}
+    for name, weights in fitted.items():
+        save_weights(spark, model_path(spark, f"wine_gd_{name}", source), weights)
+    return fitted
 
 
 def logistic_gd_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of 200 full-batch logistic steps (step 1e-5, L2 0.01); saved for scoring."""
-    return weights_frame(spark, _saved_gd_pair(spark, data_dir)["logistic"])
+    return weights_frame(spark, _fit_and_save(spark, data_dir)["logistic"])
 
 
 def svm_gd_wine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of 200 full-batch hinge steps (step 1e-5, L2 0.01)."""
-    return weights_frame(spark, _saved_gd_pair(spark, data_dir)["svm"])
+    """Weights of 200 full-batch hinge steps (step 1e-5, L2 0.01); saved for scoring."""
+    return weights_frame(spark, _fit_and_save(spark, data_dir)["svm"])
 
 
 def score_wine_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved logistic weights, score every example and write the scored table."""
-    source = table_path(data_dir, "wine_lines")
-    path = model_path(spark, "wine_gd_logistic", source)
-    w = load_weights(spark, path)
+    """Load the saved logistic weights, score every example and write the scored table.
+
+    Weights saved for another version of the table don't count; without any, the model is fitted first.
+    """
+    w = load_weights(spark, model_path(spark, "wine_gd_logistic", table_path(data_dir, "wine_lines")))
     if w is None:
-        _saved_gd_pair(spark, data_dir)
-        w = load_weights(spark, path)
+        w = _fit_and_save(spark, data_dir)["logistic"]
     margin = margin_column(w)
     scored = wine_examples(spark, data_dir).select(
         "file_name", "line_no", "label", margin.alias("margin"))
@@ -185,7 +181,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def wine_gd_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split by key draw, fit logistic and hinge descent on train, report both splits."""
-    ex = random_split(wine_examples(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
     logistic, svm = _gd_pair(spark, ex.where(F.col("split") == "train"))
     reports = [_report(ex.withColumn("prediction", (margin_column(m.weights) > 0).cast("double")), m.name)
                for m in (logistic, svm)]
@@ -205,7 +201,7 @@ def _model_weights(model) -> np.ndarray:
 
 def logistic_lbfgs_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression to convergence on all examples, with its mean loss and accuracy."""
-    ex = wine_examples(spark, data_dir)
+    ex = parse_wine_lines(spark, data_dir)
     w = _model_weights(_spark_logistic(ex))
     m = margin_column(w)
     y = F.col("label")
@@ -218,7 +214,7 @@ def logistic_lbfgs_wine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_lbfgs_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit logistic regression on train to convergence, save it, report both splits."""
-    ex = random_split(wine_examples(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
     model = _spark_logistic(ex.where(F.col("split") == "train"))
     model.write().save(new_path(spark, "wine_lbfgs_model"))
     w = _model_weights(model)
@@ -240,7 +236,7 @@ def penalized_classifier_wine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_ordered_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 2939 examples train a C = 1 logistic model and a hinge model; report both splits."""
-    ex = ordered_split(wine_examples(spark, data_dir), ORDERED_TRAIN_ROWS)
+    ex = ordered_split(parse_wine_lines(spark, data_dir), ORDERED_TRAIN_ROWS)
     d, width = design(ex.where(F.col("split") == "train"), width=11)
     base = d.persist()
     try:

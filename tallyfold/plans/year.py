@@ -152,7 +152,8 @@ def year_pca_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     if model.diverged:
         agg.append(F.lit(None).cast("double").alias("rmse"))
     else:
-        agg.append(F.sqrt(F.avg(F.pow(F.col("label") - margin_column(model.weights), 2))).alias("rmse"))
+        agg.append(metrics.root_mean_square(F.col("label") - margin_column(model.weights),
+                                            max(1.0, float(abs(model.weights).max()))).alias("rmse"))
     return projected.groupBy("split").agg(*agg).select(
         "split", "n", F.lit(bool(model.diverged)).alias("diverged"), "rmse")
 

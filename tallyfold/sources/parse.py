@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.dictionaries import with_codes
 from tallyfold.functions.numbers import (
     DECIMAL_PATTERN, all_finite_numbers, drop_carriage_return, is_finite_number,
     strip_line, to_doubles)
@@ -99,22 +100,23 @@ def census_fields(line: Column) -> Column:
     return F.transform(F.split(drop_carriage_return(line), ",", -1), lambda t: F.trim(t))
 
 
-def parse_census(lines: DataFrame, vocabularies: dict[str, Column], deduplicate: bool = True) -> DataFrame:
+def parse_census(lines: DataFrame, vocabulary: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Mixed census lines checked against fixed category dictionaries.
 
-    ``vocabularies`` maps each categorical column to a map column from
-    category text to code (see :func:`tallyfold.operators.features.vocabulary_maps`).
+    ``vocabulary`` lists the categories of each column (see
+    :func:`tallyfold.functions.dictionaries.with_codes`).
     A line is valid with exactly 15 fields, finite numbers in the numeric
     fields and every category present, exactly, in its dictionary.
     """
     src = distinct_lines(lines) if deduplicate else lines
     staged = src.select(*LINE_KEY, "line", census_fields(F.col("line")).alias("_f"))
     field = {name: at(F.col("_f"), i) for i, name in enumerate(CENSUS_FIELDS)}
+    staged = with_codes(staged, vocabulary, {name: field[name] for name in CENSUS_CATEGORICAL})
     valid = F.size("_f") == len(CENSUS_FIELDS)
     for name in CENSUS_NUMERIC:
         valid = valid & F.coalesce(is_finite_number(field[name]), F.lit(False))
     for name in CENSUS_CATEGORICAL:
-        valid = valid & F.try_element_at(vocabularies[name], field[name]).isNotNull()
+        valid = valid & F.col(f"{name}_code").isNotNull()
     checked = staged.select(*LINE_KEY, "line", "_f", valid.alias("_ok"))
     ok = F.col("_ok")
     out = [*LINE_KEY, "line", _status(ok).alias("status")]
@@ -176,5 +178,5 @@ def split_parsed(parsed: DataFrame, example_cols: list[str]) -> Parsed:
 def write_parsed(parsed: DataFrame, path: str, example_cols: list[str]) -> Parsed:
     """Write parsed lines once, partitioned by status, and read both parts back."""
     parsed.write.partitionBy("status").parquet(path)
-    table = parsed.sparkSession.read.parquet(path)
+    table = parsed.sparkSession.read.schema(parsed.schema).parquet(path)
     return split_parsed(table, example_cols)

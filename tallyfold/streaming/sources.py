@@ -1,13 +1,14 @@
-"""Stream sources over folders of files, and staging of tables for replay.
+"""Stream sources over folders, files, sockets and brokers, and replay of recorded tables.
 
-A live deployment reads a broker or a landing folder; the same counting code
-runs over a recorded table by staging it as a folder of files in arrival
-order and streaming that folder one file per micro-batch.
+Sources of live records share the columns of MESSAGE_SCHEMA, so the same
+counting code follows any of them.  A recorded table is streamed from its own
+files; only where a job needs several batches, or one for each landed file, is
+it first rewritten for that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,50 +38,41 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
-def stage_replay(df: DataFrame, path: str, parts: int = 8, partition_by: str | None = None) -> str:
-    """Write a table as ``parts`` consecutive slices of its arrival order, oldest first.
+def stage_replay(df: DataFrame, path: str, batches: int = 8, rows_per_file: int = 1_000_000) -> int:
+    """Write a table's rows as consecutive batches in arrival order; returns the number of files in each batch.
 
-    Arrival order is the table's row order.  Slices are written one after the
-    other so their files' modification times follow arrival, which is the
-    order a file stream picks them up in.  With ``partition_by`` each slice is
-    also split into one sub-folder per value (one folder per shard, say).
+    Arrival order is that of the table's files and the rows within them.
+    Batches are written one after the other, since a file stream takes files by
+    their time, but each as several files at once where it is large.
     """
-    spark = df.sparkSession
-    ordered = df.withColumn("_arrival", F.monotonically_increasing_id())
-    if parts > 1:
-        probs = [i / parts for i in range(1, parts)]
-        bounds = ordered.agg(F.percentile_approx("_arrival", probs, 10000).alias("b")).first()["b"] or []
-    else:
-        bounds = []
-    edges = [None] + sorted(set(int(b) for b in bounds)) + [None]
-    staged = ordered.persist()
-    try:
-        for i in range(len(edges) - 1):
-            cond = F.lit(True)
-            if edges[i] is not None:
-                cond = cond & (F.col("_arrival") >= edges[i])
-            if edges[i + 1] is not None:
-                cond = cond & (F.col("_arrival") < edges[i + 1])
-            part = staged.where(cond).sortWithinPartitions("_arrival").drop("_arrival").coalesce(1)
-            writer = part.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
-    finally:
-        staged.unpersist()
-    return path
-
-
-def stage_landed_files(lines: DataFrame, path: str) -> str:
-    """Write each landed file's lines as its own file in a watched folder, in landing order."""
-    spark = lines.sparkSession
-    files = lines.select("file_name", "landed_at").distinct().orderBy("landed_at", "file_name").collect()
-    # One write per landed file keeps one file per batch and landing order in
-    # the folder; the number of files is the number of landings, not of lines.
-    for i, f in enumerate(files):
-        one = lines.where((F.col("file_name") == f["file_name"]) & (F.col("landed_at") == f["landed_at"]))
-        one.coalesce(1).write.mode("append").parquet(f"{path}/landing={i:08d}")
-    return path
+    arrival = ["_metadata.file_path", "_metadata.row_index"]
+    files = (df.select("_metadata.file_path").groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy("file_path").collect())
+    before, rows = {}, 0
+    for file in files:
+        before[file["file_path"]] = rows
+        rows += file["n"]
+    starts = df.sparkSession.createDataFrame(list(before.items()), "path string, before long")
+    placed = (df.select("*", F.col(arrival[0]).alias("_path"), F.col(arrival[1]).alias("_row"))
+              .join(F.broadcast(starts), F.col("_path") == F.col("path")))
+    size = max(1, -(-rows // batches))
+    in_batch = -(-size // rows_per_file)
+    batch = F.floor((F.col("before") + F.col("_row")) / size)
+    for i in range(-(-rows // size)):
+        placed.where(batch == i).select(*df.columns).repartition(in_batch).write.mode("append").parquet(path)
+    return in_batch
+
+
+def stage_landed_files(lines: DataFrame, path: str) -> None:
+    """Write each landed file's lines as a file of its own in a watched folder, all in one job."""
+    landing = F.concat_ws("-", F.date_format("landed_at", "yyyyMMddHHmmss"), F.hex(F.xxhash64("file_name", "landed_at")))
+    (lines.withColumn("landing", landing).repartitionByRange("landing").sortWithinPartitions("landing", "line_no")
+     .write.partitionBy("landing").parquet(path))
+
+
+def stage_shards(records: DataFrame, path: str) -> None:
+    """Write records as one folder for each shard, as a broker keeps them, all in one job."""
+    records.write.partitionBy("shard").parquet(path)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -89,21 +81,31 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
             .option("recursiveFileLookup", "true").parquet(path))
 
 
+def _as_records(frame: DataFrame, record_id: Column, ts: str, topic: Column, shard: Column, value: str) -> DataFrame:
+    return frame.select(record_id.alias("msg_id"), F.col(ts).alias("ts"), topic.alias("topic"), shard.cast("int").alias("shard"),
+                        F.lit(None).cast("long").alias("sender_id"), F.col(value).cast("binary").alias("value"))
+
+
 def text_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of text files newly placed in a folder (a landing folder on HDFS or S3)."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
+    """Lines of text files newly placed in a folder, as records of the time their file landed; the file is the topic."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed_at"))
+    # Lines of a text file carry no number, so a record's id is drawn anew whenever its file is read.
+    return _as_records(lines, F.xxhash64(F.uuid()), "landed_at", F.col("file"), F.lit(0), "value")
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket, for interactive use; it offers no replay or recovery."""
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    """Lines from a TCP socket at the time they arrive, for interactive use; it offers no replay or recovery."""
+    lines = spark.readStream.format("socket").option("host", host).option("port", port).option("includeTimestamp", True).load()
+    return _as_records(lines, F.xxhash64(F.uuid()), "timestamp", F.lit("socket"), F.lit(0), "value")
+
+
+def broker_records(raw: DataFrame) -> DataFrame:
+    """Rows of the Kafka connector as records; their id is a hash of topic, partition and offset."""
+    return _as_records(raw, F.xxhash64("topic", "partition", "offset"), "timestamp", F.col("topic"), F.col("partition"), "value")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str, pattern: bool = False) -> DataFrame:
-    """Broker records in the message envelope; needs the Kafka connector on the classpath."""
+    """Broker records; needs the Kafka connector on the classpath."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    reader = reader.option("subscribePattern" if pattern else "subscribe", topics)
-    raw = reader.load()
-    return raw.select(
-        F.col("offset").alias("msg_id"), F.col("timestamp").alias("ts"), "topic",
-        F.col("partition").alias("shard"), F.lit(None).cast("long").alias("sender_id"), "value")
+    return broker_records(reader.option("subscribePattern" if pattern else "subscribe", topics).load())
