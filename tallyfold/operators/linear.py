@@ -126,6 +126,12 @@ def moments(design_df: DataFrame, width: int) -> Moments:
                    cov, np.array([row[f"cy_{x}"] for x in xs], dtype=float), float(row["vy"]))
 
 
+def about_zero(mom: Moments) -> Moments:
+    """The same moments about zero instead of the means, which fits taken from them go through: no intercept."""
+    return Moments(mom.n, np.zeros_like(mom.mean_x), 0.0, mom.cov_xx + np.outer(mom.mean_x, mom.mean_x),
+                   mom.cov_xy + mom.mean_x * mom.mean_y, mom.var_y + mom.mean_y ** 2)
+
+
 # ---------------------------------------------------- fixed-budget descent
 
 @dataclass

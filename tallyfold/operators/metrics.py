@@ -225,3 +225,24 @@ def cluster_cost(df: DataFrame, centres: Sequence[Sequence[float]], features: st
     _, best = nearest_centre(F.col(features), centres)
     return df.agg(F.lit(len(centres)).alias("k"), F.count(F.lit(1)).alias("n"),
                   F.sum(best).alias("cost"))
+
+
+def threshold_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Outcomes at every distinct score taken as the cut-off: threshold, tp, fp, fn, tn and the rates they give.
+
+    Distinct scores are counted in ranges, so no task runs over all of them.
+    """
+    counts = (df.groupBy(F.col(score).alias("threshold"))
+              .agg(F.sum((F.col(label) == 1).cast("long")).alias("ones"), F.sum((F.col(label) != 1).cast("long")).alias("zeros")))
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _with_bucket(counts, "threshold", _score_bounds(counts, "threshold", ranges))
+    down, whole = Window.orderBy(F.desc("_b")), Window.partitionBy(F.lit(0))
+    above = ranged.groupBy("_b").agg(F.sum("ones").alias("o"), F.sum("zeros").alias("z")).select(
+        "_b", *[(F.sum(c).over(down) - F.col(c)).alias(f"{c}_above") for c in "oz"], *[F.sum(c).over(whole).alias(f"{c}_all") for c in "oz"])
+    within = Window.partitionBy("_b").orderBy(F.desc("threshold"))
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return (ranged.select("threshold", "_b", F.sum("ones").over(within).alias("o"), F.sum("zeros").over(within).alias("z")).join(above, "_b")
+            .select("threshold", (F.col("o") + F.col("o_above")).alias("tp"), (F.col("z") + F.col("z_above")).alias("fp"), "o_all", "z_all")
+            .select("threshold", "tp", "fp", (F.col("o_all") - tp).alias("fn"), (F.col("z_all") - fp).alias("tn"))
+            .select("*", _ratio_or_zero(tp, tp + fp).alias("precision"), _ratio_or_zero(tp, tp + fn).alias("recall"),
+                    _ratio_or_zero(fp, fp + tn).alias("false_positive_rate")))

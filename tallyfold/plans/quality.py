@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import metrics
 from tallyfold.operators.linear import (
-    GradientDescent, descend, descend_squared, design, lasso, least_squares, margin_column, moments, weights_frame)
+    GradientDescent, about_zero, descend, descend_squared, design, lasso, least_squares, margin_column, moments, weights_frame)
 from tallyfold.operators.metrics import root_mean_square
 from tallyfold.operators.sampling import ordered_split, random_split
 from tallyfold.plans.common import EXAMPLE_COLS, labeled_examples, labeled_parsed, write_and_split
@@ -147,3 +147,29 @@ def quality_ordered_regress(spark: SparkSession, data_dir: str) -> DataFrame:
             ("ridge", least_squares(mom, RIDGE_ALPHA / mom.n), False),
             ("lasso", lasso(mom, LASSO_ALPHA), False)]
     return _split_errors(ex, fits, with_mse=True)
+
+
+PENALTIES = {"none": 0.0, "l1": 1e-4, "l2": 1e-4}
+PENALTY_REPORT = ("penalty string, intercept boolean, split string, n long, objective double, mse double, rmse double, "
+                  "weights array<double>")
+
+
+def quality_penalty_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares with no, L1 and L2 penalty, with and without intercept; squared error per split."""
+    ex = random_split(parse_quality_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    train = ex.where(F.col("split") == "train")
+    if train.isEmpty():
+        return spark.createDataFrame([], PENALTY_REPORT)
+    centred = moments(design(train, width=WIDTH)[0], WIDTH)
+    fits = []
+    for intercept, mom in ((True, centred), (False, about_zero(centred))):
+        for penalty, alpha in PENALTIES.items():
+            w = lasso(mom, alpha) if penalty == "l1" else least_squares(mom, alpha)
+            size = {"none": 0.0, "l1": np.abs(w[:-1]).sum(), "l2": np.square(w[:-1]).sum() / 2}[penalty]
+            loss = (mom.var_y - 2 * w[:-1] @ mom.cov_xy + w[:-1] @ mom.cov_xx @ w[:-1]) / 2
+            fits.append((penalty, intercept, float(loss + alpha * size), w.tolist()))
+    errors = [F.avg(F.pow(F.col("label") - margin_column(w), 2)).alias(f"e{i}") for i, (*_, w) in enumerate(fits)]
+    splits = ex.groupBy("split").agg(F.count(F.lit(1)).alias("n"), *errors).collect()
+    rows = [(penalty, intercept, r["split"], r["n"], objective, r[f"e{i}"], r[f"e{i}"] ** 0.5, w)
+            for i, (penalty, intercept, objective, w) in enumerate(fits) for r in splits]
+    return spark.createDataFrame(rows, PENALTY_REPORT)

@@ -249,3 +249,32 @@ def wine_ordered_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [_report(ex.withColumn("prediction", (margin_column(r.weights) > 0).cast("double")), name)
                for name, r in (("logistic", logistic), ("hinge", hinge))]
     return _union(reports)
+
+
+def wine_gd_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic and hinge descent with an L1 and with no penalty: weights, and error on both splits."""
+    ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    models = [GradientDescent(loss, penalty, GD_L2 if penalty == "l1" else 0.0, GD_STEP, GD_ITERATIONS)
+              for loss in ("logistic", "hinge") for penalty in ("l1", "none")]
+    d, width = design(ex.where(F.col("split") == "train"), width=11)
+    base = d.persist()
+    try:
+        if not base.count():
+            return spark.createDataFrame([], PENALTY_WEIGHTS)
+        descend(base, width, models)
+    finally:
+        base.unpersist()
+    wrong = [((margin_column(m.weights) > 0).cast("double") != F.col("label")).cast("double") for m in models]
+    errors = {r["split"]: r for r in ex.groupBy("split").agg(*[F.avg(w).alias(f"e{i}") for i, w in enumerate(wrong)]).collect()}
+    rows = [(m.loss, m.penalty, index, float(weight), *[errors[s][f"e{i}"] if s in errors else None for s in ("train", "test")])
+            for i, m in enumerate(models) for index, weight in enumerate(m.weights)]
+    return spark.createDataFrame(rows, PENALTY_WEIGHTS)
+
+
+PENALTY_WEIGHTS = "loss string, penalty string, index int, weight double, train_error double, test_error double"
+
+
+def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts, precision and recall when examples with at least a given alcohol content are called class 1."""
+    ex = wine_examples(spark, data_dir).withColumn("score", at(F.col("features"), 10))
+    return metrics.threshold_curve(ex, "label", "score")

@@ -15,23 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def batch_writer(sink: str, per_batch: Callable[[DataFrame, int], DataFrame]):
+def batch_writer(sink: str, per_batch: Callable[[DataFrame, int], DataFrame], partition_by: str | None = None):
     """A foreachBatch function writing ``per_batch(batch, id)`` into the batch's own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch, batch_id).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        writer = per_batch(batch, batch_id).write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{sink}/batch_id={batch_id}")
     return write
 
 
 def run_to_end(stream: DataFrame, sink: str, checkpoint: str,
                per_batch: Callable[[DataFrame, int], DataFrame], output_mode: str = "append",
-               stop_after_batches: int | None = None) -> None:
+               stop_after_batches: int | None = None, partition_by: str | None = None) -> None:
     """Run a stream over all available input, writing each batch idempotently.
 
     With ``stop_after_batches`` the query is stopped once that many batches
     have completed (a planned stop); starting again with the same checkpoint
     resumes from the first unfinished batch.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_writer(sink, per_batch))
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_writer(sink, per_batch, partition_by))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:
         if stop_after_batches is None:
