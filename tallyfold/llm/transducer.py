@@ -31,7 +31,7 @@ import numpy as np
 LAST = 256
 CHUNK = 256
 #: The batch is cut into runs of about this many characters, which bounds working memory.
-RUN_CHARS = 2_000_000
+RUN_CHARS = 1_000_000
 #: Compiled transitions kept before compilation starts afresh.
 MAX_TRANSITIONS = 1_500_000
 
@@ -126,6 +126,7 @@ class Transducer:
         self._reset()
 
     def _reset(self) -> None:
+        self.merges.known_pairs.clear()
         self.states = [self.START]
         self.number = {self.START: 0}
         self.n = 0
