@@ -106,14 +106,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     spark = docs.sparkSession
     prints = save_table(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")),
                         new_path(spark, "fingerprints"))
-    classes = save_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("name")), new_path(spark, "classes"))
+    # The smallest of these structs in a group has its smallest doc_id; texts without any come last but still link others.
+    name = F.struct(F.min("doc_id").isNull().alias("unnamed"), F.min("doc_id").alias("doc_id"), F.col("fingerprint"))
+    classes = save_table(prints.groupBy("fingerprint").agg(name.alias("name")), new_path(spark, "classes"))
     pairs = near_pairs(classes.select("fingerprint"), max_distance)
     links = (pairs.join(classes.select(F.col("fingerprint").alias("a"), F.col("name").alias("u")), "a")
              .join(classes.select(F.col("fingerprint").alias("b"), F.col("name").alias("v")), "b")
-             .select("u", "v").dropna())
-    reached = smallest_reachable(links)
-    named = (classes.join(reached, classes["name"] == reached["node"], "left")
-             .select("fingerprint", F.coalesce("smallest", "name").alias("component_id")))
+             .select("u", "v"))
+    reached = smallest_reachable(links).select("node.fingerprint", F.col("smallest.doc_id").alias("smallest"))
+    named = (classes.join(reached, "fingerprint", "left")
+             .select("fingerprint", F.coalesce("smallest", "name.doc_id").alias("component_id")))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

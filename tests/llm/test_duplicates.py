@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.line_dedup import drop_boilerplate_lines
 from tallyfold.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_pairs
@@ -61,6 +60,25 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_texts_without_an_id_still_link_others(spark):
+    words = [f"word{i}" for i in range(300)]
+    texts = []
+    for i in range(60):
+        words[5 * i] = "changed"
+        texts.append(" ".join(words))
+    ids = [None if i % 3 else 100 - i for i in range(60)]
+    prints = [fingerprint(t.encode(), 3) for t in texts]
+    near = [(a, b) for a in range(60) for b in range(a) if ((prints[a] ^ prints[b]) & (1 << 64) - 1).bit_count() <= 3]
+    reached = groups(near, range(60))
+    named: dict[int, int] = {}
+    for i, doc_id in enumerate(ids):
+        if doc_id is not None:
+            named[reached[i]] = min(doc_id, named.get(reached[i], doc_id))
+    found = near_duplicates(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    expected = [(ids[i], prints[i], named.get(reached[i])) for i in range(60)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     # Every fourth page of the site repeats a line; one page was crawled many times.
     texts = [f"page {i}\n\nshared " if i % 4 == 0 else f"page {i}" for i in range(20)] + ["crawled often"] * 20
