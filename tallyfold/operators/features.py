@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,18 +53,18 @@ class Projection:
         return F.array(*outs)
 
 
-def covariance(df: DataFrame, col: str, width: int, shift: np.ndarray | None = None) -> tuple[int, np.ndarray, np.ndarray]:
-    """Count, mean and sample covariance (divisor n - 1) of an array column.
+def covariance(df: DataFrame, col: str, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, mean and sample covariance (divisor n - 1) of an array column, in one pass.
 
     Each task accumulates shifted cross-products of its rows with NumPy over
     Arrow batches and emits one partial row; the partials are summed by a
     grouped aggregation, so only width x width numbers reach the driver.  The
-    shift (the column means, from one aggregation pass) keeps the sums well
-    conditioned.
+    shift, one of the rows, keeps the sums well conditioned.
     """
-    if shift is None:
-        shift = fit_standardizer(df, col, width).mean
-    centre = np.asarray(shift, dtype=float)
+    some = df.select(col).first()
+    if some is None:
+        raise ValueError("no rows")
+    centre = np.array(some[0], dtype=float)
     size = width * width + width + 1
 
     def partial(batches):
@@ -106,7 +104,18 @@ def fit_projection(df: DataFrame, col: str, width: int, k: int = 10) -> Projecti
     """
     if k > width or k < 1:
         raise ValueError(f"k must lie between 1 and the width {width}, got {k}")
-    _, _, cov = covariance(df, col, width)
+    return principal_directions(covariance(df, col, width)[2], k)
+
+
+def fit_scaled_projection(df: DataFrame, col: str, width: int, k: int = 10) -> tuple[Standardizer, Projection]:
+    """Standardizer of an array column and the principal directions of the scaled values, from one pass."""
+    _, mean, cov = covariance(df, col, width)
+    sd = np.sqrt(np.diag(cov))
+    scale = np.divide(1.0, sd, out=np.zeros(width), where=sd > 0)
+    return Standardizer(mean, sd), principal_directions(cov * np.outer(scale, scale), k)
+
+
+def principal_directions(cov: np.ndarray, k: int) -> Projection:
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
     comps = []

@@ -21,12 +21,12 @@ Only width-sized vectors and matrices reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Sequence
-
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +35,6 @@ from tallyfold.sources.parse import at
 log = logging.getLogger(__name__)
 
 
-class DivergedError(ArithmeticError):
-    """A weight became non-finite during gradient descent."""
-
-
 def design(df: DataFrame, features: str = "features", label: str = "label", width: int | None = None,
            extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Project to numbered double columns x0.. and y, the layout the passes read."""
@@ -48,31 +44,24 @@ def design(df: DataFrame, features: str = "features", label: str = "label", widt
     return df.select(*extra, *cols, F.col(label).cast("double").alias("y")), width
 
 
-ROWS_PER_PASS_PARTITION = 200_000
-
+def sum_over_rows(design_df: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """One pass: the sum of ``terms(x, y)``, ``size`` numbers, over blocks of rows.
 
-def compact_for_passes(df: DataFrame, rows: int) -> DataFrame:
-    """Fewer partitions for a frame read by many tiny passes, about 200k rows each.
-
-    Every pass of an iterative fit pays per-task overhead; a large frame keeps
-    its partitioning, a small one is merged without a shuffle.  Apply it on
-    top of a persisted frame so the merge reads cached blocks.
+    ``x`` has the features and a last column of ones.  Weights travel as data
+    inside ``terms``, so the plan, and the code generated for it, is the same
+    in every pass of a fit.
     """
-    current = df.rdd.getNumPartitions()
-    target = max(1, min(current, -(-rows // ROWS_PER_PASS_PARTITION)))
-    return df.coalesce(target) if target < current else df
-
-
-def _lit(v: float) -> str:
-    if not np.isfinite(v):
-        raise DivergedError("non-finite weight")
-    return f"({float(v)!r}D)"
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            *xs, y = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            total += terms(np.column_stack([*xs, np.ones(len(y))]), y)
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in total], names)
 
-
-def _margin_sql(w: np.ndarray) -> str:
-    p = len(w) - 1
-    terms = [f"x{j}*{_lit(w[j])}" for j in range(p)] + [_lit(w[p])]
-    return " + ".join(terms)
+    names = [f"s{i}" for i in range(size)]
+    features = [c for c in design_df.columns if c.startswith("x")]
+    partials = design_df.select(*features, "y").mapInArrow(partial, ", ".join(f"{c} double" for c in names))
+    return np.array(partials.agg(*[F.sum(c) for c in names]).first(), dtype=float)
 
 
 # ---------------------------------------------------------------- moments
@@ -177,16 +166,20 @@ def descend_squared(model: GradientDescent, g_mat: np.ndarray, c_vec: np.ndarray
     return model
 
 
-def _residual_sql(loss: str, margin: str) -> str:
+def _slope(loss: str, margin: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Derivative of each example's loss by its margin."""
     if loss == "logistic":
-        return f"(1D / (1D + exp(-({margin}))) - y)"
+        return _sigmoid(margin) - y
     if loss == "hinge":
-        return f"(CASE WHEN (2D * y - 1D) * ({margin}) < 1D THEN -(2D * y - 1D) ELSE 0D END)"
-    if loss == "squared":
-        return f"(({margin}) - y)"
+        sign = 2 * y - 1
+        return np.where(sign * margin < 1, -sign, 0.0)
     raise ValueError(f"unknown loss {loss}")
 
 
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0.0, -margin))
+
+
 def descend(design_df: DataFrame, width: int, models: Sequence[GradientDescent]) -> list[GradientDescent]:
     """Fit several fixed-budget models together, one pass per iteration for all of them.
 
@@ -207,31 +200,25 @@ def descend(design_df: DataFrame, width: int, models: Sequence[GradientDescent])
     if n == 0:
         raise ValueError("no examples to fit")
     ws = [m.start(width) for m in rest]
-    with _quiet_planning(design_df):
-        _descend_passes(design_df, width, n, rest, ws)
+    for t in range(1, max(m.iterations for m in rest) + 1):
+        active = [k for k, m in enumerate(rest) if t <= m.iterations and not m.diverged]
+        if not active:
+            break
+        gradients = _gradients(design_df, width, [(rest[k].loss, ws[k]) for k in active]) / n
+        for k, gradient in zip(active, gradients):
+            ws[k] = rest[k].update(ws[k], gradient, t)
+            rest[k].diverged = not np.all(np.isfinite(ws[k]))
     for m, w in zip(rest, ws):
         m.weights = w
     return models
 
 
-def _descend_passes(design_df: DataFrame, width: int, n: int, rest: list, ws: list) -> None:
-    xs = [f"x{j}" for j in range(width)]
-    for t in range(1, max(m.iterations for m in rest) + 1):
-        active = [k for k, m in enumerate(rest) if t <= m.iterations and not m.diverged]
-        if not active:
-            break
-        resid = [f"{_residual_sql(rest[k].loss, _margin_sql(ws[k]))} AS r{k}" for k in active]
-        sums = []
-        for k in active:
-            sums += [f"sum(r{k} * {x})" for x in xs] + [f"sum(r{k})"]
-        row = design_df.selectExpr(*xs, *resid).selectExpr(*sums).first()
-        for pos, k in enumerate(active):
-            base = pos * (width + 1)
-            g = np.array([row[base + j] for j in range(width + 1)], dtype=float) / n
-            w = rest[k].update(ws[k], g, t)
-            if not np.all(np.isfinite(w)):
-                rest[k].diverged = True
-            ws[k] = w
+def _gradients(design_df: DataFrame, width: int, models: list[tuple[str, np.ndarray]]) -> np.ndarray:
+    """Summed gradient of each model, given as loss and weights, from one pass."""
+    def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.concatenate([_slope(loss, x @ w, y) @ x for loss, w in models])
+
+    return sum_over_rows(design_df, terms, len(models) * (width + 1)).reshape(len(models), -1)
 
 
 # ------------------------------------------------------ exact least squares
@@ -269,32 +256,21 @@ def lasso(mom: Moments, alpha: float, tol: float = 1e-13, max_sweeps: int = 1000
 
 # -------------------------------------------------- Newton for classifiers
 
-def _loss_terms(loss: str, margin: str, delta: float) -> tuple[str, str, str]:
-    """SQL for (loss, d loss / d margin, d2 loss / d margin2) of one example.
-
-    ``margin`` should be a column name or a short expression; it is repeated.
-    """
-    s = "(2D * y - 1D)"
-    z = f"({s} * {margin})"
+def _loss_terms(loss: str, margin: np.ndarray, y: np.ndarray, delta: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's loss with its first and second derivative by the margin; ``delta`` smooths the hinge."""
+    sign = 2 * y - 1
+    z = sign * margin
     if loss == "logistic":
-        value = f"(CASE WHEN {z} > 0D THEN log1p(exp(-{z})) ELSE -{z} + log1p(exp({z})) END)"
-        p = f"(1D / (1D + exp(-{margin})))"
-        return value, f"({p} - y)", f"({p} * (1D - {p}))"
+        chance = _sigmoid(margin)
+        return np.logaddexp(0.0, -z), chance - y, chance * (1 - chance)
     if loss == "hinge":
-        d = _lit(delta)
-        value = (f"(CASE WHEN {z} >= 1D THEN 0D WHEN {z} > 1D - {d} "
-                 f"THEN (1D - {z}) * (1D - {z}) / (2D * {d}) ELSE 1D - {z} - {d} / 2D END)")
-        grad = (f"(CASE WHEN {z} >= 1D THEN 0D WHEN {z} > 1D - {d} "
-                f"THEN -{s} * (1D - {z}) / {d} ELSE -{s} END)")
-        hess = f"(CASE WHEN {z} < 1D AND {z} > 1D - {d} THEN 1D / {d} ELSE 0D END)"
-        return value, grad, hess
+        lack = np.maximum(1 - z, 0.0)
+        bent = lack < delta
+        return (np.where(bent, lack * lack / (2 * delta), lack - delta / 2), -sign * np.minimum(lack / delta, 1.0),
+                np.where(bent & (lack > 0), 1 / delta, 0.0))
     raise ValueError(f"unknown loss {loss}")
 
 
-def _hinge_value_sql(margin: str) -> str:
-    return f"greatest(0D, 1D - (2D * y - 1D) * {margin})"
-
-
 #: A hinge fit ends once its objective is this close to the minimum, relative to itself.
 HINGE_GAP = 5e-5
 
@@ -312,12 +288,14 @@ def _hinge_gap(design_df: DataFrame, width: int, l2: float, w: np.ndarray, delta
     Each example's share of the smoothed slope is a dual variable in [0, 1];
     the dual objective at these bounds the minimum from below.
     """
-    xs = [f"x{j}" for j in range(width)]
-    share = f"least(1D, greatest(0D, (1D - z) / {_lit(delta)}))"
-    row = (design_df.selectExpr(*xs, "(2D * y - 1D) AS s", f"(2D * y - 1D) * ({_margin_sql(w)}) AS z")
-           .selectExpr(*xs, "s", "z", f"{share} AS a")
-           .selectExpr("avg(greatest(0D, 1D - z))", "avg(a)", "avg(a * s)", *[f"avg(a * s * {x})" for x in xs]).first())
-    loss, shares, balance, *pull = map(float, row)
+    def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        sign = 2 * y - 1
+        z = sign * (x @ w)
+        share = np.clip((1 - z) / delta, 0.0, 1.0)
+        return np.array([len(y), np.maximum(1 - z, 0.0).sum(), share.sum(), *((share * sign) @ x)])
+
+    n, *sums = sum_over_rows(design_df, terms, width + 4)
+    loss, shares, *pull, balance = np.array(sums) / n
     value = loss + 0.5 * l2 * float(np.sum(w[:width] ** 2))
     # The shares of both classes must balance; what they lack is charged at the intercept's size.
     bound = shares - float(np.sum(np.square(pull))) / (2 * l2) - abs(balance) * (1 + abs(float(w[width])))
@@ -336,7 +314,6 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     pass tries a ladder of step lengths.  A hinge fit ends at the first stage
     whose duality gap is small enough.
     """
-    xs = [f"x{j}" for j in range(width)]
     reg = np.ones(width + 1) * l2
     reg[width] = 0.0
     passes = 0
@@ -346,107 +323,74 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
     if deltas is None:
         deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5] if loss == "hinge" else [0.0]
     steps = [0.5 ** k for k in range(1, 25)]
-    hess_exprs = []
-    for i in range(width + 1):
-        for j in range(i, width + 1):
-            xi = xs[i] if i < width else "1D"
-            xj = xs[j] if j < width else "1D"
-            hess_exprs.append(f"sum(h * {xi} * {xj})")
-
-    def evaluate(w, delta):
-        value, grad, hess = _loss_terms(loss, "m", delta)
-        exprs = [f"sum(v)", *[f"sum(r * {x})" for x in xs], f"sum(r)"]
-        row = (design_df.selectExpr(*xs, "y", f"{_margin_sql(w)} AS m")
-               .selectExpr(*xs, f"{value} AS v", f"{grad} AS r", f"{hess} AS h")
-               .selectExpr(*exprs, *hess_exprs).first())
-        vals = [float(v) for v in row]
-        f = vals[0] / n + 0.5 * np.sum(reg * w * w)
-        g = np.array(vals[1:width + 2]) / n + reg * w
-        h = np.zeros((width + 1, width + 1))
-        k = width + 2
-        for i in range(width + 1):
-            for j in range(i, width + 1):
-                h[i, j] = h[j, i] = vals[k] / n
-                k += 1
-        return f, g, h + np.diag(reg)
-
-    w = np.zeros(width + 1)
-    with _quiet_planning(design_df):
-        for stage, delta in enumerate(deltas):
-            final = stage == len(deltas) - 1
-            stop = tol if final else max(tol, 1e-3 * delta)
-            f0, g, h = evaluate(w, delta)
-            passes += 1
-            damp = 1e-9
-            log.debug("stage delta=%s start passes=%d f=%.12g", delta, passes, f0)
-            for _ in range(max_iter):
-                scale = max(np.trace(h) / (width + 1), 1e-12)
-                try:
-                    d = -np.linalg.solve(h + damp * scale * np.eye(width + 1), g)
-                except np.linalg.LinAlgError:
-                    d = -g / scale
-                decrement = -float(g @ d)
-                if decrement <= 0:
-                    d, decrement = -g / scale, float(g @ g) / scale
-                if decrement < stop * max(1.0, abs(f0)):
-                    break
-                f1, g1, h1 = evaluate(w + d, delta)
-                passes += 1
-                if f1 <= f0 - 1e-4 * decrement:
-                    w, f0, g, h = w + d, f1, g1, h1
-                    damp = max(damp / 10.0, 1e-12)
-                    continue
-                trials = [w + s * d for s in steps]
-                along = d.copy()
-                tvals = (design_df.selectExpr("y", f"{_margin_sql(w)} AS m0", f"{_margin_sql(along)} AS md")
-                         .selectExpr(*[f"sum({_loss_terms(loss, f'(m0 + {_lit(s)} * md)', delta)[0]})"
-                                       for s in steps]).first())
-                passes += 1
-                chosen = None
-                for s, tw, tv in zip(steps, trials, tvals):
-                    if float(tv) / n + 0.5 * np.sum(reg * tw * tw) <= f0 - 1e-4 * s * decrement:
-                        chosen = tw
-                        break
-                if chosen is None:
-                    damp *= 100.0
-                    if damp > 1e6:
-                        break
-                    continue
-                w = chosen
-                f0, g, h = evaluate(w, delta)
-                passes += 1
-            if loss == "hinge" and l2 > 0:
-                value, gap = _hinge_gap(design_df, width, l2, w, delta)
-                passes += 1
-                log.debug("objective %.12g, gap %.3g at delta=%s", value, gap, delta)
-                if gap <= HINGE_GAP * value:
-                    return NewtonResult(w, value, passes)
-        final_sql = _hinge_value_sql("m") if loss == "hinge" else _loss_terms(loss, "m", 0.0)[0]
-        objective = (design_df.selectExpr("y", f"{_margin_sql(w)} AS m").selectExpr(f"avg({final_sql})")
-                     .first()[0] + 0.5 * float(np.sum(reg * w * w)))
-    return NewtonResult(w, float(objective), passes + 1)
-
+    upper = np.triu_indices(width + 1)
 
-class _quiet_planning:
-    """Run many tiny aggregation passes without adaptive re-planning between stages.
+    def evaluate(w: np.ndarray, delta: float) -> tuple[float, np.ndarray, np.ndarray]:
+        def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            value, slope, bend = _loss_terms(loss, x @ w, y, delta)
+            return np.concatenate([[value.sum()], slope @ x, ((x * bend[:, None]).T @ x)[upper]])
 
-    Adaptive execution pays off on large shuffles; for a pass that reduces a
-    cached table to one row it only adds latency, so it is switched off for
-    the duration and restored afterwards.
-    """
+        value, *sums = sum_over_rows(design_df, terms, 1 + len(w) + len(upper[0])) / n
+        hessian = np.zeros((len(w), len(w)))
+        hessian[upper] = sums[len(w):]
+        hessian = np.triu(hessian) + np.triu(hessian, 1).T
+        return value + 0.5 * np.sum(reg * w * w), np.array(sums[:len(w)]) + reg * w, hessian + np.diag(reg)
 
-    def __init__(self, df: DataFrame):
-        self.conf = df.sparkSession.conf
-        self.saved = None
+    def values(trials: list[np.ndarray], delta: float) -> np.ndarray:
+        def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return np.array([_loss_terms(loss, x @ w, y, delta)[0].sum() for w in trials])
 
-    def __enter__(self):
-        self.saved = self.conf.get("spark.sql.adaptive.enabled", "true")
-        self.conf.set("spark.sql.adaptive.enabled", "false")
-        return self
+        return sum_over_rows(design_df, terms, len(trials)) / n + [0.5 * np.sum(reg * w * w) for w in trials]
 
-    def __exit__(self, *exc):
-        self.conf.set("spark.sql.adaptive.enabled", self.saved)
-        return False
+    w = np.zeros(width + 1)
+    for stage, delta in enumerate(deltas):
+        final = stage == len(deltas) - 1
+        stop = tol if final else max(tol, 1e-3 * delta)
+        f0, g, h = evaluate(w, delta)
+        passes += 1
+        damp = 1e-9
+        log.debug("stage delta=%s start passes=%d f=%.12g", delta, passes, f0)
+        for _ in range(max_iter):
+            scale = max(np.trace(h) / (width + 1), 1e-12)
+            try:
+                d = -np.linalg.solve(h + damp * scale * np.eye(width + 1), g)
+            except np.linalg.LinAlgError:
+                d = -g / scale
+            decrement = -float(g @ d)
+            if decrement <= 0:
+                d, decrement = -g / scale, float(g @ g) / scale
+            if decrement < stop * max(1.0, abs(f0)):
+                break
+            f1, g1, h1 = evaluate(w + d, delta)
+            passes += 1
+            if f1 <= f0 - 1e-4 * decrement:
+                w, f0, g, h = w + d, f1, g1, h1
+                damp = max(damp / 10.0, 1e-12)
+                continue
+            trials = [w + s * d for s in steps]
+            passes += 1
+            chosen = None
+            for s, tw, value in zip(steps, trials, values(trials, delta)):
+                if value <= f0 - 1e-4 * s * decrement:
+                    chosen = tw
+                    break
+            if chosen is None:
+                damp *= 100.0
+                if damp > 1e6:
+                    break
+                continue
+            w = chosen
+            f0, g, h = evaluate(w, delta)
+            passes += 1
+        if loss == "hinge" and l2 > 0:
+            value, gap = _hinge_gap(design_df, width, l2, w, delta)
+            passes += 1
+            log.debug("objective %.12g, gap %.3g at delta=%s", value, gap, delta)
+            if gap <= HINGE_GAP * value:
+                return NewtonResult(w, value, passes)
+    # Smoothed this little, the hinge differs from the plain one by less than rounding.
+    objective = values([w], 1e-12)[0] if loss == "hinge" else f0
+    return NewtonResult(w, float(objective), passes + 1)
 
 
 # ----------------------------------------------------------------- scoring

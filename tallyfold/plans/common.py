@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.linear import margin_column
+from tallyfold.operators.metrics import classification_report
 from tallyfold.session import new_path, table_path
 from tallyfold.sources.lines import read_line_table
 from tallyfold.sources.parse import (
@@ -43,3 +47,12 @@ def libsvm_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_and_split(spark: SparkSession, parsed: DataFrame, name: str, cols: list[str]) -> Parsed:
     """Write the parsed lines of a job (examples and quarantine) and read both back."""
     return write_parsed(parsed, new_path(spark, name), cols)
+
+
+def report_models(examples: DataFrame, weights: dict[str, Sequence[float]]) -> DataFrame:
+    """Metrics of linear classifiers, given by name, for each split; one pass scores them all."""
+    outcomes = F.array(*[F.struct((margin_column(w) > 0).cast("double").alias("prediction"), F.lit(name).alias("model"))
+                         for name, w in weights.items()])
+    scored = examples.select("split", "label", F.explode(outcomes).alias("outcome")).select("split", "label", "outcome.*")
+    report = classification_report(scored, ["split", "model"])
+    return report.select(*[c for c in report.columns if c != "model"], "model")

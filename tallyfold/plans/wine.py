@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tallyfold.functions.labels import rule_prediction
 from tallyfold.operators import metrics
 from tallyfold.operators.linear import (
-    GradientDescent, compact_for_passes, descend, design, margin_column, minimise, weights_frame)
+    GradientDescent, descend, design, margin_column, minimise, weights_frame)
 from tallyfold.operators.sampling import ordered_split, random_split
 from tallyfold.plans.common import (
-    EXAMPLE_COLS, labeled_examples, labeled_parsed, write_and_split)
+    EXAMPLE_COLS, labeled_examples, labeled_parsed, report_models, write_and_split)
 from tallyfold.plans.models import load_weights, model_path, save_weights
 from tallyfold.session import new_path, save_table, table_path
 from tallyfold.sources.parse import at
@@ -117,14 +117,13 @@ HINGE_ALPHA = 0.01
 def _gd_pair(spark: SparkSession, train: DataFrame) -> tuple:
     """Logistic and hinge descent (200 steps, 1e-5, L2 0.01) fitted in shared passes."""
     d, width = design(train, width=11)
-    base = d.persist()
+    d = d.persist()
     try:
-        d = compact_for_passes(base, base.count())
         logistic = GradientDescent("logistic", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="logistic")
         svm = GradientDescent("hinge", "l2", GD_L2, GD_STEP, GD_ITERATIONS, name="svm")
         descend(d, width, [logistic, svm])
     finally:
-        base.unpersist()
+        d.unpersist()
     for m in (logistic, svm):
         if m.diverged:
             raise ArithmeticError(f"{m.name}: a weight became non-finite")
@@ -168,24 +167,11 @@ def score_wine_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(scored, new_path(spark, "wine_scored"))
 
 
-def _report(scored: DataFrame, model: str) -> DataFrame:
-    return metrics.classification_report(scored, ["split"]).withColumn("model", F.lit(model))
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def wine_gd_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split by key draw, fit logistic and hinge descent on train, report both splits."""
     ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
     logistic, svm = _gd_pair(spark, ex.where(F.col("split") == "train"))
-    reports = [_report(ex.withColumn("prediction", (margin_column(m.weights) > 0).cast("double")), m.name)
-               for m in (logistic, svm)]
-    return _union(reports)
+    return report_models(ex, {m.name: m.weights for m in (logistic, svm)})
 
 
 def _spark_logistic(train: DataFrame):
@@ -217,20 +203,17 @@ def wine_lbfgs_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
     model = _spark_logistic(ex.where(F.col("split") == "train"))
     model.write().save(new_path(spark, "wine_lbfgs_model"))
-    w = _model_weights(model)
-    scored = ex.withColumn("prediction", (margin_column(w) > 0).cast("double"))
-    return _report(scored, "lbfgs")
+    return report_models(ex, {"lbfgs": _model_weights(model)})
 
 
 def penalized_classifier_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimiser of mean hinge loss + 0.01 / 2 |w|^2 (intercept free), with its objective."""
     d, width = design(wine_examples(spark, data_dir), width=11)
-    base = d.persist()
+    d = d.persist()
     try:
-        n = base.count()
-        res = minimise(compact_for_passes(base, n), width, n, "hinge", HINGE_ALPHA)
+        res = minimise(d, width, d.count(), "hinge", HINGE_ALPHA)
     finally:
-        base.unpersist()
+        d.unpersist()
     return weights_frame(spark, res.weights, {"objective": res.objective})
 
 
@@ -238,17 +221,14 @@ def wine_ordered_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 2939 examples train a C = 1 logistic model and a hinge model; report both splits."""
     ex = ordered_split(parse_wine_lines(spark, data_dir), ORDERED_TRAIN_ROWS)
     d, width = design(ex.where(F.col("split") == "train"), width=11)
-    base = d.persist()
+    d = d.persist()
     try:
-        n = base.count()
-        d = compact_for_passes(base, n)
+        n = d.count()
         logistic = minimise(d, width, n, "logistic", 1.0 / n)
         hinge = minimise(d, width, n, "hinge", HINGE_ALPHA)
     finally:
-        base.unpersist()
-    reports = [_report(ex.withColumn("prediction", (margin_column(r.weights) > 0).cast("double")), name)
-               for name, r in (("logistic", logistic), ("hinge", hinge))]
-    return _union(reports)
+        d.unpersist()
+    return report_models(ex, {"logistic": logistic.weights, "hinge": hinge.weights})
 
 
 def wine_gd_penalties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.labels import slice_features, threshold_label
 from tallyfold.operators import metrics
-from tallyfold.operators.features import fit_projection, fit_standardizer
+from tallyfold.operators.features import fit_projection, fit_scaled_projection, fit_standardizer
 from tallyfold.operators.linear import (
-    GradientDescent, compact_for_passes, descend, descend_squared, design, margin_column, moments)
+    GradientDescent, descend, descend_squared, design, margin_column, moments)
 from tallyfold.operators.sampling import fold_column, random_split, stratified_resample
-from tallyfold.plans.common import YEAR_COLS, write_and_split, year_examples, year_parsed
+from tallyfold.plans.common import YEAR_COLS, report_models, write_and_split, year_examples, year_parsed
 from tallyfold.session import new_path
 
 KEY = ["file_name", "line_no"]
@@ -36,15 +36,27 @@ def parse_year_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_split(spark, year_parsed(spark, data_dir), "year_examples", YEAR_COLS).examples
 
 
-def sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_features(examples: DataFrame) -> DataFrame:
     """Year examples keeping the first 88 features."""
-    ex = year_examples(spark, data_dir)
-    return ex.select(*KEY, "year", slice_features(F.col("features"), 0, USED_FEATURES).alias("features"))
+    return examples.select(*KEY, "year", slice_features(F.col("features"), 0, USED_FEATURES).alias("features"))
+
+
+def sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_features(year_examples(spark, data_dir))
+
+
+def with_label(examples: DataFrame) -> DataFrame:
+    """Add label 1.0 from 1965 on."""
+    return examples.withColumn("label", threshold_label(F.col("year"), YEAR_CUT))
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliced year examples with label 1.0 from 1965 on."""
-    return sliced(spark, data_dir).withColumn("label", threshold_label(F.col("year"), YEAR_CUT))
+    return with_label(sliced(spark, data_dir))
+
+
+def written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as :func:`sliced` from a written table, for jobs that read the examples many times."""
+    return first_features(parse_year_lines(spark, data_dir))
 
 
 def slice_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +99,7 @@ class Prep:
     """Scaling (mean, sample deviation) then an uncentred ten-component projection."""
 
     def __init__(self, df: DataFrame, col: str = "features"):
-        self.scaler = fit_standardizer(df, col, USED_FEATURES)
-        scaled = df.select(self.scaler.transform(F.col(col)).alias("_s"))
-        self.projection = fit_projection(scaled, "_s", USED_FEATURES, COMPONENTS)
+        self.scaler, self.projection = fit_scaled_projection(df, col, USED_FEATURES, COMPONENTS)
 
     def column(self, col: str = "features"):
         return self.projection.transform(self.scaler.transform(F.col(col)))
@@ -107,7 +117,7 @@ class Prep:
 
 def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, oversample the rare class in train, scale and project, classify, report per split."""
-    ex = random_split(labelled(spark, data_dir), KEY, (0.6, 0.4), SEED)
+    ex = random_split(with_label(written(spark, data_dir)), KEY, (0.6, 0.4), SEED)
     train = stratified_resample(ex.where(F.col("split") == "train"), KEY, "label", RESAMPLE_MEANS, SEED)
     prep = Prep(train)
     projected_train = (train.select(prep.column().alias("features"), "label")
@@ -116,7 +126,6 @@ def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         lbfgs = LogisticRegression(featuresCol="_p", labelCol="label", regParam=0.0, maxIter=1000,
                                    tol=1e-10).fit(projected_train)
         d, width = design(projected_train, width=COMPONENTS)
-        d = compact_for_passes(d, projected_train.count())
         gd = [GradientDescent("logistic", "l2", 0.01, 1e-5, 200, name="logistic_gd"),
               GradientDescent("hinge", "l2", 0.01, 1e-5, 200, name="svm_gd")]
         descend(d, width, gd)
@@ -128,19 +137,12 @@ def year_rebalanced_classify(spark: SparkSession, data_dir: str) -> DataFrame:
             raise ArithmeticError(f"{m.name}: a weight became non-finite")
         weights[m.name] = m.weights
     scored = ex.select("split", "label", prep.column().alias("features"))
-    reports = []
-    for name, w in weights.items():
-        s = scored.withColumn("prediction", (margin_column(w) > 0).cast("double"))
-        reports.append(metrics.classification_report(s, ["split"]).withColumn("model", F.lit(name)))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return report_models(scored, weights)
 
 
 def year_pca_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten components of unscaled train features, 100 descent steps of 0.01; error per split."""
-    ex = random_split(sliced(spark, data_dir), KEY, (0.6, 0.4), SEED)
+    ex = random_split(written(spark, data_dir), KEY, (0.6, 0.4), SEED)
     train = ex.where(F.col("split") == "train")
     proj = fit_projection(train, "features", USED_FEATURES, COMPONENTS)
     projected = ex.select("split", F.col("year").alias("label"), proj.transform(F.col("features")).alias("features"))
@@ -178,8 +180,8 @@ def _fit_all(est, df: DataFrame, maps: list, parallelism: int = 8) -> list:
 
 
 def _tuned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    base = labelled(spark, data_dir) if task == "classify" else sliced(spark, data_dir).withColumn(
-        "label", F.col("year"))
+    examples = written(spark, data_dir)
+    base = with_label(examples) if task == "classify" else examples.withColumn("label", F.col("year"))
     ex = random_split(base, KEY, (0.6, 0.4), SEED)
     train = _fold_frames(ex)
     grid = _grid()
