@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dictionaries import with_codes
@@ -142,6 +142,33 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(predictions, KEY, "inner").select(*KEY, "label", "prediction")
 
 
+def census_category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical columns by how strongly they depend on income (Pearson's chi-square), to choose tree features.
+
+    With one value or one label a column tells nothing and has chi-square 0.
+    """
+    ex = census_examples(spark, data_dir).withColumn("label", substring_label(F.col("income"), NEGATIVE_INCOME))
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CENSUS_CATEGORICAL])
+    counts = (ex.select("label", F.explode(entries).alias("e")).groupBy("e.column_name", "e.value")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive")))
+    # From here on there is one row for each value of the dictionaries.
+    column = Window.partitionBy("column_name")
+    counts = counts.withColumns({"total": F.sum("n").over(column), "total_positive": F.sum("positive").over(column)})
+
+    def deviation(observed: Column, total: Column) -> Column:
+        expected = F.col("n") * total / F.col("total")
+        return F.when(total > 0, F.pow(observed - expected, 2) / expected).otherwise(0.0)
+
+    negative, total_negative = F.col("n") - F.col("positive"), F.col("total") - F.col("total_positive")
+    chi_square = F.sum(deviation(F.col("positive"), F.col("total_positive")) + deviation(negative, total_negative))
+    labels = F.max((F.col("total_positive") > 0).cast("long") + (total_negative > 0).cast("long"))
+    return (counts.groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("categories"), chi_square.alias("chi_square"), labels.alias("labels"))
+            .select("column_name", "categories", "chi_square",
+                    ((F.col("categories") - 1) * (F.col("labels") - 1)).alias("degrees_of_freedom"),
+                    F.row_number().over(Window.orderBy(F.desc("chi_square"), "column_name")).alias("rank")))
+
+
 def _declared_vector():
     attrs = {"nominal": [], "numeric": []}
     for i, name in enumerate(FEATURE_COLUMNS):

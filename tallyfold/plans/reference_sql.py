@@ -214,6 +214,23 @@ c AS (SELECT CASE WHEN contains(income, '<=50K') THEN '0.0' ELSE '1.0' END AS la
 SELECT label_value, CAST(n AS BIGINT) AS n,
        CAST(row_number() OVER (ORDER BY n DESC, label_value) - 1 AS INTEGER) AS index FROM c"""
 
+CENSUS_CATEGORY_RANKING_SQL = f"""WITH {CENSUS_CTE},
+labelled AS (SELECT *, contains(income, '<=50K') AS low FROM ex_census),
+entries AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, {c} AS value, low FROM labelled" for c in
+  ['workclass', 'education', 'marital_status', 'occupation', 'relationship', 'race', 'sex', 'native_country'])}),
+by_value AS (SELECT column_name, value, count(*) AS n FROM entries GROUP BY ALL),
+by_label AS (SELECT low, count(*) AS n FROM labelled GROUP BY low),
+observed AS (SELECT column_name, value, low, count(*) AS n FROM entries GROUP BY ALL),
+cells AS (
+  SELECT v.column_name, v.value, l.low, coalesce(o.n, 0) AS seen, v.n * l.n / (SELECT count(*) FROM labelled) AS expected
+  FROM by_value v CROSS JOIN by_label l
+  LEFT JOIN observed o ON o.column_name = v.column_name AND o.value = v.value AND o.low = l.low),
+scored AS (
+  SELECT column_name, count(DISTINCT value) AS categories, sum((seen - expected) ** 2 / expected) AS chi_square,
+         (count(DISTINCT value) - 1) * (count(DISTINCT low) - 1) AS degrees_of_freedom
+  FROM cells GROUP BY column_name)
+SELECT *, CAST(row_number() OVER (ORDER BY chi_square DESC, column_name) AS INTEGER) AS rank FROM scored"""
+
 CENSUS_UNKNOWN_CATEGORIES_SQL = """
 WITH lines_census AS (SELECT DISTINCT file_name, line_no, line FROM census_lines),
 f AS (SELECT file_name, line_no,
