@@ -10,25 +10,68 @@ from tallyfold.session import new_path, save_table, table_path
 
 def _line_keys(text: Column) -> Column:
     """Hashes of the distinct lines of a text that are not blank."""
+    return _sized_lines(text)["line"]
+
+
+def _sized_lines(text: Column) -> Column:
+    """Length and hash of the distinct lines of a text that are not blank."""
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    return F.transform(F.array_distinct(lines), lambda line: F.struct(F.char_length(line).alias("size"), F.xxhash64(line).alias("line")))
+
+
+def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Lines on more than ``ratio`` of a site's pages and on ``min_pages`` at least: source, boilerplate (line hashes)."""
+    totals = pages.groupBy(F.col("source").alias("site")).agg(F.count("*").alias("pages"))
+    counts = pages.select("source", F.explode("lines.line").alias("line")).groupBy("source", "line").agg(F.count("*").alias("n"))
+    return (counts.where(F.col("n") >= min_pages).join(totals, F.col("source").eqNullSafe(F.col("site")))
+            .where(F.col("n") > ratio * F.col("pages"))
+            .groupBy("source").agg(F.collect_list("line").alias("boilerplate")))
+
+
+def _without_near_copies(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """One page of each group of near copies, and all other pages.
+
+    Pages with most of their text in frequent lines are near copies if they have
+    the longest of these lines in common.  Where that line was edited, the next
+    one leads to the group, as it stands on copies with the longest line too.
+    """
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda sum_, line: sum_ + line["size"])
+
+    site = F.col("source").eqNullSafe(F.col("site"))
+    listed = F.coalesce(F.array_intersect("lines.line", "boilerplate"), F.array().cast("array<bigint>"))
+    shared = F.filter("lines", lambda line: F.array_contains("listed", line["line"]))
+    marked = (pages.join(frequent.withColumnRenamed("source", "site"), site, "left")
+              .select("source", "lines", listed.alias("listed")).select("source", "lines", shared.alias("shared"))
+              .withColumn("longest", F.when(2 * size(F.col("shared")) > size(F.col("lines")), F.array_max("shared"))))
+    copies = marked.where("longest is not null")
+    groups = (copies.select(F.col("source").alias("site"), F.explode("shared").alias("line"), "longest")
+              .groupBy("site", "line").agg(F.max("longest").alias("group")))
+    merged = (copies.groupBy("source", "longest").agg(F.min("lines").alias("lines"))
+              .join(groups, site & (F.col("longest") == F.col("line")))
+              .groupBy("source", "group").agg(F.min("lines").alias("lines")))
+    return marked.where("longest is null").select("source", "lines").union(merged.select("source", "lines"))
 
 
 def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """Lines on more than ``ratio`` of a site's pages and on ``min_pages`` at least: source, boilerplate (line hashes).
 
-    Copies of a page count once, so a page that was crawled often is not
-    boilerplate.  A site has at most its mean number of lines divided by
-    ``ratio`` such lines, whatever its size.
+    Copies and near copies of a page count once, so a page that was crawled
+    often, or stands there in many versions, is not boilerplate.  A site has at
+    most its mean number of lines divided by ``ratio`` such lines, whatever its
+    size.
     """
-    pages = (docs.select("source", F.xxhash64("text").alias("copy"), _line_keys(F.col("text")).alias("lines"))
-             .groupBy("source", "copy").agg(F.first("lines").alias("lines")))
-    totals = pages.groupBy("source").agg(F.count("*").alias("pages"))
-    counts = pages.select("source", F.explode("lines").alias("line")).groupBy("source", "line").agg(F.count("*").alias("n"))
-    site = totals.withColumnRenamed("source", "site")
-    return (counts.where(F.col("n") >= min_pages).join(site, F.col("source").eqNullSafe(F.col("site")))
-            .where(F.col("n") > ratio * F.col("pages"))
-            .groupBy("source").agg(F.collect_list("line").alias("boilerplate")))
+    spark = docs.sparkSession
+    pages = save_table(docs.select("source", F.xxhash64("text").alias("copy"), _sized_lines(F.col("text")).alias("lines"))
+                       .groupBy("source", "copy").agg(F.first("lines").alias("lines")).select("source", "lines"), new_path(spark, "pages"))
+    n_pages = pages.count()
+    while True:
+        frequent = save_table(_frequent_lines(pages, ratio, min_pages), new_path(spark, "boilerplate"))
+        # With fewer pages left, smaller groups of near copies exceed the ratio.
+        pages = save_table(_without_near_copies(pages, frequent), new_path(spark, "pages"))
+        n_before, n_pages = n_pages, pages.count()
+        if n_pages == n_before:
+            return frequent
 
 
 def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
@@ -40,7 +83,7 @@ def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int
     repeated rows are treated alike.
     """
     # As a written table its size is known, so it is only sent to all executors where it is small.
-    found = save_table(boilerplate_lines(docs, ratio, min_pages), new_path(docs.sparkSession, "boilerplate"))
+    found = boilerplate_lines(docs, ratio, min_pages)
     rows = docs.select(F.struct("*").alias("page"))
     lines = F.split("page.text", "\n")
     listed = F.coalesce(F.array_intersect(_line_keys(F.col("page.text")), "boilerplate"), F.array().cast("array<bigint>"))

@@ -93,6 +93,20 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert drop_boilerplate_lines(docs.limit(0)).isEmpty()
 
 
+def test_near_copies_of_a_page_are_not_boilerplate(spark):
+    # Made-up site: 40 pages with a menu of three lines, and many versions of two articles, each with some lines edited.
+    draw = random.Random(5)
+    menu = "Home\nAll news\nSign in\n"
+    articles = [[f"paragraph {i} of article {a} " + "word " * draw.randint(5, 30) + "end" for i in range(12)] for a in range(2)]
+    bodies = [f"report {i} tells of things that no other page of the site has" for i in range(40)]
+    for article, n in zip(articles, (300, 6)):
+        for version in range(n):
+            edited = draw.sample(range(12), 2)
+            bodies.append("\n".join(f"{p} {version}" if i in edited else p for i, p in enumerate(article)))
+    found = drop_boilerplate_lines(documents(spark, [menu + b for b in bodies]), ratio=0.05).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == {i: (b, 3) for i, b in enumerate(bodies)}
+
+
 def test_sketches_recover_all_differences(spark):
     long_text = "\n".join(f"paragraph {i}" for i in range(500))
     versions = [(0, "a\nb\nc", "a\nb\nd", 1), (1, "x", "x", 0), (2, None, "", 3), (3, long_text, long_text.replace("7", "8"), 2)]
