@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.session import new_path, save_table, table_path
 
+#: Menus and footers often belong to one section of a site, and a large site has sections with a hundredth of its pages.
+#: A line of content stands on one page or a few.
+BOILERPLATE_RATIO = 0.005
+
 
 def _line_keys(text: Column) -> Column:
     """Hashes of the distinct lines of a text that are not blank."""
@@ -74,7 +78,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFram
             return frequent
 
 
-def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate_lines(docs: DataFrame, ratio: float = BOILERPLATE_RATIO, min_pages: int = 3) -> DataFrame:
     """Remove the lines of ``text`` that are boilerplate on their site (column ``source``).
 
     All columns stay, with ``n_removed``, the number of lines taken out, added

@@ -93,6 +93,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert drop_boilerplate_lines(docs.limit(0)).isEmpty()
 
 
+def test_boilerplate_of_small_and_large_sites(spark):
+    # On both made-up sites a footer stands on every fiftieth page, and a quotation on two pages.
+    sizes = {"small": 150, "large": 1500}
+    pages = [(site, f"page {i} of the site with a text of its own", i) for site, n in sizes.items() for i in range(n)]
+    texts = [body + "\nAll rights reserved" * (i % 50 == 0) + "\nas they say" * (i in (1, 2)) for _, body, i in pages]
+    found = drop_boilerplate_lines(documents(spark, texts, [site for site, _, _ in pages])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: t.removesuffix("\nAll rights reserved") for i, t in enumerate(texts)}
+
+
 def test_near_copies_of_a_page_are_not_boilerplate(spark):
     # Made-up site: 40 pages with a menu of three lines, and many versions of two articles, each with some lines edited.
     draw = random.Random(5)
