@@ -59,16 +59,51 @@ class Block:
     article: bool
 
 
-def _names_itself_noise(tag: str, names: str, in_article: bool) -> bool:
+@dataclass(frozen=True)
+class Surroundings:
+    """What an element and those around it say about its text."""
+
+    #: Whether a tag marks it as noise, and the numbers of the elements whose names do.
+    noise: bool = False
+    named: tuple[int, ...] = ()
+    #: Whether it is in an article or main element, and what ``named`` was at the innermost article.
+    article: bool = False
+    around_article: tuple[int, ...] | None = None
+
+
+def _named_noise(names: str, in_article: bool) -> bool:
     words = set(re.split(r"[^a-z]+", names.lower()))
-    # An article's own header holds its title; a page's header holds its menus.
-    return tag in NOISE_TAGS or bool(words & NOISE_WORDS) or not in_article and (tag == "header" or "header" in words)
+    return bool(words & NOISE_WORDS) or not in_article and "header" in words
+
+
+def _containers(found: list[tuple[tuple[str, ...], str, Surroundings]], around_main: set[int], n_articles: int) -> set[int]:
+    """Elements that hold the page's content, whatever their names say, such as a column beside a sidebar.
+
+    These are the elements around main and around the page's only article.  Of
+    several articles, some of which may be teasers, those in the place with most
+    text count, if that is more than all text that no name marks as noise.
+    """
+    sizes: Counter = Counter()
+    unmarked = 0
+    for _, text, about in found:
+        if not about.noise:
+            if about.around_article is not None:
+                sizes[about.around_article] += len(text)
+            if around_main.issuperset(about.named):
+                unmarked += len(text)
+    if sizes:
+        place, size = max(sizes.items(), key=lambda item: item[1])
+        if n_articles == 1 or size > unmarked:
+            return around_main.union(place)
+    return around_main
 
 
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with white space collapsed and character references decoded."""
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    blocks: list[Block] = []
+    open_: list[tuple[str, str, Surroundings]] = [("", "", Surroundings())]
+    found_blocks: list[tuple[tuple[str, ...], str, Surroundings]] = []
+    around_main: set[int] = set()
+    n_articles = 0
     text: list[str] = []
 
     def end_block() -> None:
@@ -77,7 +112,7 @@ def page_blocks(html: str) -> list[Block]:
         words = " ".join("".join(text).split())
         text.clear()
         if words:
-            blocks.append(Block(tuple(name for _, name, _, _ in open_[1:]), words, *open_[-1][2:]))
+            found_blocks.append((tuple(name for _, name, _ in open_[1:]), words, open_[-1][2]))
 
     def close(tag: str, kept_by: tuple[str, ...] = ()) -> None:
         for i in range(len(open_) - 1, 0, -1):
@@ -114,13 +149,23 @@ def page_blocks(html: str) -> list[Block]:
             if tag in UNCLOSED:
                 close(tag, UNCLOSED[tag])
             names = " ".join(value.strip("\"'") for _, value in NAMES.findall(found[3])) if "=" in found[3] else ""
-            _, _, noise, article = open_[-1]
-            if tag in BLOCKS or names:
-                noise = noise or _names_itself_noise(tag, names, article)
-            open_.append((tag, f"{tag} {names}".rstrip(), noise, article or tag in ("article", "main")))
+            about = open_[-1][2]
+            # An article's own header holds its title; a page's header holds its menus.
+            noise = about.noise or bool(tag in BLOCKS or names) and (tag in NOISE_TAGS or tag == "header" and not about.article)
+            own = (at,) if names and tag not in ("html", "body") and _named_noise(names, about.article) else ()
+            if tag == "main" and not own:
+                around_main.update(about.named)
+            n_articles += tag == "article" and not own
+            if noise != about.noise or own or tag in ("article", "main"):
+                about = Surroundings(noise, about.named + own, about.article or tag in ("article", "main"),
+                                     about.named if tag == "article" and not own else about.around_article)
+            open_.append((tag, f"{tag} {names}".rstrip(), about))
     text.append(unescape(html[at:]))
     end_block()
-    return blocks
+    named = any(about.named for _, _, about in found_blocks)
+    containers = _containers(found_blocks, around_main, n_articles) if named else around_main
+    return [Block(path, words, about.noise or not containers.issuperset(about.named), about.article)
+            for path, words, about in found_blocks]
 
 
 def _node(path: tuple[str, ...]) -> int:

@@ -67,6 +67,18 @@ def test_article_without_its_surroundings():
     assert main_text("", frozenset()) == "" and main_text("just < text", frozenset()) == "just < text"
 
 
+def test_containers_of_the_article_are_not_noise():
+    article = "<article><h1>Title</h1><p>Text of the article.</p></article>"
+    teasers = '<div class="related"><article>Other news</article><article>More news</article></div>'
+    for page in ('<html class="has-banner"><body class="no-sidebar">{}</body></html>', '<div class="with-sidebar">{}</div>',
+                 '<p>Site</p><div class="elementor-widget"><div id="header-below">{}</div></div>',
+                 '<div class="no-sidebar"><main>{}</main></div>', '<main><div class="with-sidebar">{}</div></main>'):
+        for beside in ("", '<div class="sidebar">Links</div>', teasers):
+            assert main_text(page.format(article + beside), frozenset()) == "Title\nText of the article."
+    assert main_text("<div>A page without an article element, and teasers.</div>" + teasers, frozenset()) == (
+        "A page without an article element, and teasers.")
+
+
 def test_repeated_branches_of_a_site_are_removed(spark):
     body = "<div><p>Text {0} that only page {0} has, with words enough</p></div><div class='x1'><span>Our offices are in town</span></div>"
     rows = [(i, "http://a.example/1", f"<body>{body.format(i)}</body>", "own", "own") for i in range(12)]
