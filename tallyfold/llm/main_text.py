@@ -26,8 +26,6 @@ from tallyfold.session import new_path, save_table, table_path
 LOW_IMPORTANCE = 0.3
 #: Pages of a site that must have a node before it is judged.
 MIN_PAGES = 8
-#: Counts that a task gathers before it passes them on.
-GATHERED = 200_000
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table
@@ -172,7 +170,7 @@ def _node(path: tuple[str, ...]) -> int:
     return xxh64_intdigest("/".join(path)) >> 1
 
 
-def _page_nodes(html: str) -> Iterator[tuple[int, bool, int]]:
+def _page_nodes(html: str) -> Iterator[tuple[int, int, int]]:
     """What each node of a page looks like (the order of its children) and what it says, as hashes."""
     children, contents = defaultdict(list), defaultdict(list)
     for block in page_blocks(html):
@@ -181,9 +179,7 @@ def _page_nodes(html: str) -> Iterator[tuple[int, bool, int]]:
             children[node].append(block.path[depth] if depth < len(block.path) else "")
             contents[node].append(block.text)
     for node in children:
-        key = _node(node)
-        yield key, False, xxh64_intdigest("\0".join(children[node])) >> 1
-        yield key, True, xxh64_intdigest("\0".join(contents[node])) >> 1
+        yield _node(node), xxh64_intdigest("\0".join(children[node])) >> 1, xxh64_intdigest("\0".join(contents[node])) >> 1
 
 
 def low_importance_nodes(pages: DataFrame, threshold: float = LOW_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -191,29 +187,24 @@ def low_importance_nodes(pages: DataFrame, threshold: float = LOW_IMPORTANCE, mi
 
     A node's importance is the greater of the entropies of its presentation and
     its content over the pages that have it, each from 0 (always the same) to 1
-    (never the same).
+    (never the same).  Copies of a page count once, so what a page says isn't
+    taken for the site's because the page was crawled often.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def counts() -> pa.RecordBatch:
-            columns = list(zip(*((*key, n) for key, n in seen.items()))) or [()] * 5
-            kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                              ["host", "node", "content", "value", "n"])
-
-        for batch in batches:
-            for host, html in zip(batch.column("host"), batch.column("html")):
-                host = host.as_py()
-                seen.update((host, *node) for node in _page_nodes(html.as_py() or ""))
-                if len(seen) > GATHERED:
-                    yield counts()
-        yield counts()
-
-    seen = pages.select("host", "html").mapInArrow(count, "host string, node long, content boolean, value long, n long")
-    values = seen.groupBy("host", "node", "content", "value").agg(F.sum("n").alias("n"))
+    @F.arrow_udf("array<struct<node: long, looks: long, says: long>>")
+    def page_nodes(htmls: pa.Array) -> pa.Array:
+        nodes, ends = [], [0]
+        for html in htmls:
+            nodes.extend(_page_nodes(html.as_py() or ""))
+            ends.append(len(nodes))
+        columns = [pa.array(column, pa.int64()) for column in list(zip(*nodes)) or [()] * 3]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "looks", "says"]))
+
+    distinct = (pages.select("host", F.xxhash64("html").alias("copy"), page_nodes("html").alias("nodes"))
+                .groupBy("host", "copy").agg(F.first("nodes").alias("nodes")))
+    seen = distinct.select("host", F.explode("nodes").alias("at")).select(
+        "host", "at.node", F.explode(F.create_map(F.lit(False), "at.looks", F.lit(True), "at.says")).alias("content", "value"))
+    values = seen.groupBy("host", "node", "content", "value").agg(F.count("*").alias("n"))
     pages_with = F.sum("n")
     entropy = (F.log(pages_with) - F.sum(F.col("n") * F.log("n")) / pages_with) / F.log(pages_with)
     return (values.groupBy("host", "node", "content").agg(pages_with.alias("pages"), entropy.alias("entropy"))

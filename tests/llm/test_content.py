@@ -88,3 +88,12 @@ def test_repeated_branches_of_a_site_are_removed(spark):
     own = "Text {0} that only page {0} has, with words enough"
     assert found == {**{i: own.format(i) for i in range(12)}, 20: own.format(20) + "\nOur offices are in town", 21: ""}
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_copies_of_a_page_do_not_make_its_parts_common(spark):
+    # A made-up site of 10 pages, one of which was crawled 90 times.
+    texts = [f"Heading {i}\nText {i} with words enough to be longer than its heading" for i in range(10)]
+    htmls = ["<article><h1>{}</h1><p>{}</p></article>".format(*t.split("\n")) for t in texts]
+    rows = [(min(i, 9), "http://a.example/", htmls[min(i, 9)]) for i in range(99)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 99 and all(r["text"] == texts[r["page_id"]] for r in found)
