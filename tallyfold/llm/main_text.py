@@ -24,8 +24,8 @@ from tallyfold.session import new_path, save_table, table_path
 
 #: Nodes below this share of the highest possible entropy are of low importance.
 LOW_IMPORTANCE = 0.3
-#: Pages of a site that must have a node before it is judged.
-MIN_PAGES = 8
+#: Distinct pages of a site that must have a node before it is judged; two may be versions of one page.
+MIN_PAGES = 3
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table

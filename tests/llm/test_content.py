@@ -83,10 +83,11 @@ def test_repeated_branches_of_a_site_are_removed(spark):
     body = "<div><p>Text {0} that only page {0} has, with words enough</p></div><div class='x1'><span>Our offices are in town</span></div>"
     rows = [(i, "http://a.example/1", f"<body>{body.format(i)}</body>", "own", "own") for i in range(12)]
     rows += [(20, "http://b.example/1", f"<body>{body.format(20)}</body>", "own", "own"), (21, None, None, None, None)]
+    rows += [(i, "http://c.example/1", f"<body>{body.format(i)}</body>", "own", "own") for i in (30, 31, 32)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, nodes string")
     found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     own = "Text {0} that only page {0} has, with words enough"
-    assert found == {**{i: own.format(i) for i in range(12)}, 20: own.format(20) + "\nOur offices are in town", 21: ""}
+    assert found == {**{i: own.format(i) for i in (*range(12), 30, 31, 32)}, 20: own.format(20) + "\nOur offices are in town", 21: ""}
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
