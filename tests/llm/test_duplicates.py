@@ -116,6 +116,21 @@ def test_near_copies_of_a_page_are_not_boilerplate(spark):
     assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == {i: (b, 3) for i, b in enumerate(bodies)}
 
 
+def test_menus_go_whatever_their_share_of_the_text(spark):
+    # Made-up sites with 200 pages each, whose texts take from nine tenths to a tenth of the page; a heading stands on three of 500.
+    draw = random.Random(8)
+    menu = "".join(f"Section {i} of the daily news\n" for i in range(12))
+
+    def body(length: int) -> str:
+        return " ".join("".join(draw.choices("aeinorst", k=7)) for _ in range(length // 8))
+
+    pages = [(site, menu, body(length)) for site, length in {"a": 40, "b": 340, "c": 3000}.items() for _ in range(200)]
+    pages += [("d", "A common heading\n" * (i < 3), body(60)) for i in range(500)]
+    found = drop_boilerplate_lines(documents(spark, [top + text for _, top, text in pages], [site for site, *_ in pages])).collect()
+    expected = {i: text if site != "d" else top + text for i, (site, top, text) in enumerate(pages)}
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
 def test_sketches_recover_all_differences(spark):
     long_text = "\n".join(f"paragraph {i}" for i in range(500))
     versions = [(0, "a\nb\nc", "a\nb\nd", 1), (1, "x", "x", 0), (2, None, "", 3), (3, long_text, long_text.replace("7", "8"), 2)]
