@@ -122,12 +122,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep the document with the smallest doc_id of each group; columns are unchanged.
 
-    Rows that repeat a doc_id are the same document and stay or go together.
-    Rows without doc_id can't be told apart and stay.
+    Rows that repeat a doc_id are the same document, and one of them stays at
+    most.  Of rows without doc_id, one stays for each distinct text.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    # Only the rows of repeated ids are shuffled with their texts.
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("times")).where("times > 1").select("repeated_id")
+    same = kept["doc_id"].eqNullSafe(repeated["repeated_id"])
+    rows = kept.join(repeated, same, "left_semi").select(F.struct("*").alias("row"))
+    key = [F.col("row.doc_id").alias("id"), F.when(F.col("row.doc_id").isNull(), F.col("row.text")).alias("unnamed_text")]
+    return kept.join(repeated, same, "left_anti").union(rows.groupBy(*key).agg(F.first("row").alias("row")).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,12 @@ def test_near_duplicates_with_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, None), (2, "other words here"), (3, "a b c d"), (None, "no id"), (None, "no id"), (None, "else")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0 for r in kept.collect())) == [0, 0, 1, 2]
+
+
 def test_texts_without_an_id_still_link_others(spark):
     words = [f"word{i}" for i in range(300)]
     texts = []
