@@ -29,8 +29,10 @@ def _sketched_lines(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 3)))
 
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    hashed = F.transform(F.array_distinct(lines), lambda line: F.struct(
-        F.char_length(line).alias("size"), F.xxhash64(line).alias("line"), runs(F.split(line, " +")).alias("runs")))
+    # A line is split once here; inside the next step it would be split again for each of its words.
+    split = F.transform(F.array_distinct(lines), lambda line: F.struct(line.alias("text"), F.split(line, " +").alias("words")))
+    hashed = F.transform(split, lambda line: F.struct(
+        F.char_length(line["text"]).alias("size"), F.xxhash64(line["text"]).alias("line"), runs(line["words"]).alias("runs")))
     return F.transform(hashed, lambda line: F.struct(
         line["size"].alias("size"), line["line"].alias("line"), F.array_min(line["runs"]).alias("low"), F.array_max(line["runs"]).alias("high")))
 
