@@ -13,8 +13,8 @@ Three families:
   covariances, solved on the driver (the moment matrix is width x width).
 * Convex classifiers solved to optimality by damped Newton steps, one pass
   for value, gradient and Hessian and one for a batch of line-search trials.
-  The hinge loss is smoothed (quadratic within ``delta`` of the hinge) and
-  ``delta`` shrinks to 4e-5, which bounds the objective gap by ``delta / 2``.
+  The hinge loss is smoothed by a logistic curve of width ``delta``, which
+  shrinks to 6e-5 and bounds the objective gap by ``delta * ln 2``.
 
 Only width-sized vectors and matrices reach the driver.
 """
@@ -22,7 +22,7 @@ Only width-sized vectors and matrices reach the driver.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -44,6 +44,10 @@ def design(df: DataFrame, features: str = "features", label: str = "label", widt
     return df.select(*extra, *cols, F.col(label).cast("double").alias("y")), width
 
 
+#: Spark generates no code for aggregations over more columns; that many sums travel as one array.
+MAX_COLUMNS = 100
+
+
 def sum_over_rows(design_df: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """One pass: the sum of ``terms(x, y)``, ``size`` numbers, over blocks of rows.
 
@@ -56,10 +60,20 @@ def sum_over_rows(design_df: DataFrame, terms: Callable[[np.ndarray, np.ndarray]
         for batch in batches:
             *xs, y = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
             total += terms(np.column_stack([*xs, np.ones(len(y))]), y)
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in total], names)
+        yield pa.RecordBatch.from_arrays([pa.array([total])] if size > MAX_COLUMNS else [pa.array([v]) for v in total], names)
 
-    names = [f"s{i}" for i in range(size)]
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += batch.column(0).flatten().to_numpy().reshape(-1, size).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([total])], names)
+
+    names = ["sums"] if size > MAX_COLUMNS else [f"s{i}" for i in range(size)]
     features = [c for c in design_df.columns if c.startswith("x")]
+    if size > MAX_COLUMNS:
+        # One row of sums from each task, added up one after another.
+        partials = design_df.select(*features, "y").mapInArrow(partial, "sums array<double>")
+        return np.array(partials.repartition(1).mapInArrow(add, "sums array<double>").collect()[0]["sums"], dtype=float)
     partials = design_df.select(*features, "y").mapInArrow(partial, ", ".join(f"{c} double" for c in names))
     return np.array(partials.agg(*[F.sum(c) for c in names]).first(), dtype=float)
 
@@ -264,15 +278,16 @@ def _loss_terms(loss: str, margin: np.ndarray, y: np.ndarray, delta: float) -> t
         chance = _sigmoid(margin)
         return np.logaddexp(0.0, -z), chance - y, chance * (1 - chance)
     if loss == "hinge":
-        lack = np.maximum(1 - z, 0.0)
-        bent = lack < delta
-        return (np.where(bent, lack * lack / (2 * delta), lack - delta / 2), -sign * np.minimum(lack / delta, 1.0),
-                np.where(bent & (lack > 0), 1 / delta, 0.0))
+        lack = (1 - z) / delta
+        share = _sigmoid(lack)
+        return delta * np.logaddexp(0.0, lack), -sign * share, share * (1 - share) / delta
     raise ValueError(f"unknown loss {loss}")
 
 
 #: A hinge fit ends once its objective is this close to the minimum, relative to itself.
 HINGE_GAP = 5e-5
+#: Step lengths that one pass tries where a full step goes too far.
+LADDER = 24
 
 
 @dataclass
@@ -282,7 +297,22 @@ class NewtonResult:
     passes: int
 
 
-def _hinge_gap(design_df: DataFrame, width: int, l2: float, w: np.ndarray, delta: float) -> tuple[float, float]:
+@dataclass(frozen=True)
+class Objective:
+    """What a classifier minimises: mean ``logistic`` or ``hinge`` loss + l1 * |w|_1 + l2 / 2 * |w|^2, the intercept free."""
+    loss: str
+    l1: float = 0.0
+    l2: float = 0.0
+
+    def cost(self, w: np.ndarray) -> float:
+        return self.l1 * float(np.abs(w[:-1]).sum()) + 0.5 * self.l2 * float(np.sum(w[:-1] ** 2))
+
+
+#: What a fit needs from the next pass: terms to sum over the rows, and how many they are.
+Request = tuple[Callable[[np.ndarray, np.ndarray], np.ndarray], int]
+
+
+def _hinge_gap(width: int, l2: float, w: np.ndarray, delta: float) -> Generator[Request, np.ndarray, tuple[float, float]]:
     """The hinge objective at ``w`` and how far above the minimum it can be, from one pass.
 
     Each example's share of the smoothed slope is a dual variable in [0, 1];
@@ -291,10 +321,10 @@ def _hinge_gap(design_df: DataFrame, width: int, l2: float, w: np.ndarray, delta
     def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         sign = 2 * y - 1
         z = sign * (x @ w)
-        share = np.clip((1 - z) / delta, 0.0, 1.0)
+        share = _sigmoid((1 - z) / delta)
         return np.array([len(y), np.maximum(1 - z, 0.0).sum(), share.sum(), *((share * sign) @ x)])
 
-    n, *sums = sum_over_rows(design_df, terms, width + 4)
+    n, *sums = yield terms, width + 4
     loss, shares, *pull, balance = np.array(sums) / n
     value = loss + 0.5 * l2 * float(np.sum(w[:width] ** 2))
     # The shares of both classes must balance; what they lack is charged at the intercept's size.
@@ -302,66 +332,100 @@ def _hinge_gap(design_df: DataFrame, width: int, l2: float, w: np.ndarray, delta
     return value, value - bound
 
 
-def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
-             tol: float = 1e-11, max_iter: int = 40, deltas: Sequence[float] | None = None) -> NewtonResult:
-    """Minimise mean loss + l2 / 2 * |w|^2 (intercept unpenalised) by damped Newton steps.
-
-    ``loss`` is ``logistic`` or ``hinge``; the hinge is smoothed and the
-    smoothing width shrinks tenfold per stage from 4 to 4e-5, warm-starting
-    each stage and solving early stages only as finely as their width
-    warrants.  A pass returns value, gradient and Hessian at a point; a full
-    step that decreases the objective is taken directly, otherwise one more
-    pass tries a ladder of step lengths.  A hinge fit ends at the first stage
-    whose duality gap is small enough.
+def sparse_step(h: np.ndarray, g: np.ndarray, w: np.ndarray, l1: float) -> np.ndarray:
+    """The step d with the least g.d + d.h.d / 2 + l1 * |w + d|_1, the last weight not penalised.
+
+    The signs of the weights are settled one after another: while they hold,
+    the best weights solve linear equations.  A weight that would change its
+    sign on the way stops at zero, and the zero weight with the steepest slope
+    enters next.
     """
+    price = np.append(np.full(len(w) - 1, l1), 0.0)
+    c = g - h @ w
+
+    def value(z: np.ndarray) -> float:
+        return float(c @ z + z @ h @ z / 2 + price @ np.abs(z))
+
+    z, sign = w.copy(), np.sign(w)
+    exact = 1e-10 * max(1.0, float(np.abs(c).max()))
+    settled = False
+    for _ in range(20 * len(w)):
+        active = (sign != 0) | (price == 0)
+        if settled:
+            slope = c + h @ z
+            wanted = np.where(active, 0.0, np.abs(slope) - price)
+            enters = int(np.argmax(wanted))
+            if wanted[enters] <= exact:
+                break
+            sign[enters] = -np.sign(slope[enters])
+            active[enters] = True
+        target = np.zeros(len(w))
+        target[active] = np.linalg.solve(h[np.ix_(active, active)], -(c + price * sign)[active])
+        ways = [target]
+        for j in np.flatnonzero((price > 0) & (z * target < 0)):
+            stop = z + z[j] / (z[j] - target[j]) * (target - z)
+            stop[j] = 0.0
+            ways.append(stop)
+        best = min(ways, key=value)
+        settled = best is target and len(ways) == 1
+        if not settled and value(best) >= value(z):
+            break
+        z = best
+        sign = np.sign(z)
+    return z - w
+
+
+def _newton_steps(width: int, n: int, aim: Objective, tol: float, max_iter: int,
+                  deltas: Sequence[float] | None) -> Generator[Request, np.ndarray, NewtonResult]:
+    """The steps of one fit; it asks for sums over the rows and is sent them."""
+    loss, l1, l2 = aim.loss, aim.l1, aim.l2
     reg = np.ones(width + 1) * l2
     reg[width] = 0.0
     passes = 0
-    # The smoothed hinge is below the hinge by at most delta / 2, so the last
-    # stage bounds the objective gap by 2e-5 (relative 1e-4 for objectives
-    # above 0.2, the range a hinge classifier without separable data has).
+    # The smoothed hinge is above the hinge by at most delta * ln 2, and only near its bend.
     if deltas is None:
-        deltas = [4.0, 0.4, 0.04, 4e-3, 4e-4, 4e-5] if loss == "hinge" else [0.0]
-    steps = [0.5 ** k for k in range(1, 25)]
+        deltas = [0.5 ** k for k in range(15)] if loss == "hinge" else [0.0]
+    steps = [0.5 ** k for k in range(1, LADDER + 1)]
     upper = np.triu_indices(width + 1)
 
-    def evaluate(w: np.ndarray, delta: float) -> tuple[float, np.ndarray, np.ndarray]:
+    def evaluate(w: np.ndarray, delta: float):
         def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
             value, slope, bend = _loss_terms(loss, x @ w, y, delta)
             return np.concatenate([[value.sum()], slope @ x, ((x * bend[:, None]).T @ x)[upper]])
 
-        value, *sums = sum_over_rows(design_df, terms, 1 + len(w) + len(upper[0])) / n
+        value, *sums = (yield terms, 1 + len(w) + len(upper[0])) / n
         hessian = np.zeros((len(w), len(w)))
         hessian[upper] = sums[len(w):]
         hessian = np.triu(hessian) + np.triu(hessian, 1).T
-        return value + 0.5 * np.sum(reg * w * w), np.array(sums[:len(w)]) + reg * w, hessian + np.diag(reg)
+        return value + aim.cost(w), np.array(sums[:len(w)]) + reg * w, hessian + np.diag(reg)
 
-    def values(trials: list[np.ndarray], delta: float) -> np.ndarray:
+    def values(trials: list[np.ndarray], delta: float):
         def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
             return np.array([_loss_terms(loss, x @ w, y, delta)[0].sum() for w in trials])
 
-        return sum_over_rows(design_df, terms, len(trials)) / n + [0.5 * np.sum(reg * w * w) for w in trials]
+        return (yield terms, len(trials)) / n + [aim.cost(w) for w in trials]
 
     w = np.zeros(width + 1)
     for stage, delta in enumerate(deltas):
         final = stage == len(deltas) - 1
         stop = tol if final else max(tol, 1e-3 * delta)
-        f0, g, h = evaluate(w, delta)
+        f0, g, h = yield from evaluate(w, delta)
         passes += 1
         damp = 1e-9
         log.debug("stage delta=%s start passes=%d f=%.12g", delta, passes, f0)
         for _ in range(max_iter):
             scale = max(np.trace(h) / (width + 1), 1e-12)
+            damped = h + damp * scale * np.eye(width + 1)
             try:
-                d = -np.linalg.solve(h + damp * scale * np.eye(width + 1), g)
+                d = sparse_step(damped, g, w, l1) if l1 else -np.linalg.solve(damped, g)
             except np.linalg.LinAlgError:
-                d = -g / scale
-            decrement = -float(g @ d)
-            if decrement <= 0:
+                d = sparse_step(scale * np.eye(width + 1), g, w, l1)
+            decrement = -float(g @ d) - l1 * float(np.abs(w + d)[:width].sum() - np.abs(w[:width]).sum())
+            if decrement <= 0 and not l1:
                 d, decrement = -g / scale, float(g @ g) / scale
             if decrement < stop * max(1.0, abs(f0)):
                 break
-            f1, g1, h1 = evaluate(w + d, delta)
+            f1, g1, h1 = yield from evaluate(w + d, delta)
             passes += 1
             if f1 <= f0 - 1e-4 * decrement:
                 w, f0, g, h = w + d, f1, g1, h1
@@ -370,7 +434,7 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
             trials = [w + s * d for s in steps]
             passes += 1
             chosen = None
-            for s, tw, value in zip(steps, trials, values(trials, delta)):
+            for s, tw, value in zip(steps, trials, (yield from values(trials, delta))):
                 if value <= f0 - 1e-4 * s * decrement:
                     chosen = tw
                     break
@@ -380,19 +444,57 @@ def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
                     break
                 continue
             w = chosen
-            f0, g, h = evaluate(w, delta)
+            f0, g, h = yield from evaluate(w, delta)
             passes += 1
-        if loss == "hinge" and l2 > 0:
-            value, gap = _hinge_gap(design_df, width, l2, w, delta)
+        if loss == "hinge" and l2 > 0 and not l1 and delta < 1e-3:
+            value, gap = yield from _hinge_gap(width, l2, w, delta)
             passes += 1
             log.debug("objective %.12g, gap %.3g at delta=%s", value, gap, delta)
             if gap <= HINGE_GAP * value:
                 return NewtonResult(w, value, passes)
     # Smoothed this little, the hinge differs from the plain one by less than rounding.
-    objective = values([w], 1e-12)[0] if loss == "hinge" else f0
+    objective = (yield from values([w], 1e-12))[0] if loss == "hinge" else f0
     return NewtonResult(w, float(objective), passes + 1)
 
 
+def minimise_all(design_df: DataFrame, width: int, n: int, aims: Sequence[Objective], tol: float = 1e-9,
+                 max_iter: int = 40, deltas: Sequence[float] | None = None) -> list[NewtonResult]:
+    """Minimise several objectives over the same rows by damped Newton steps; each pass serves all unfinished fits.
+
+    The hinge is smoothed and the smoothing width halves with each stage, from
+    1 to 6e-5, which bounds the gap to the minimum by 4e-5, warm-starting each stage and solving early stages only as
+    finely as their width warrants.  A pass returns value, gradient and Hessian
+    at a point; a full step that decreases the objective is taken directly,
+    otherwise one more pass tries a ladder of step lengths.  With an L1 penalty
+    a step minimises the quadratic model plus the penalty.  A hinge fit with an
+    L2 penalty alone ends at the first stage whose duality gap is small enough.
+    """
+    fits = [_newton_steps(width, n, aim, tol, max_iter, deltas) for aim in aims]
+    requests = {i: next(fit) for i, fit in enumerate(fits)}
+    results: dict[int, NewtonResult] = {}
+    while requests:
+        asked = list(requests.values())
+
+        def terms(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return np.concatenate([part(x, y) for part, _ in asked])
+
+        ends = np.cumsum([size for _, size in asked])
+        sums = np.split(sum_over_rows(design_df, terms, int(ends[-1])), ends[:-1])
+        for i, found in zip(list(requests), sums):
+            try:
+                requests[i] = fits[i].send(found)
+            except StopIteration as end:
+                results[i] = end.value
+                del requests[i]
+    return [results[i] for i in range(len(fits))]
+
+
+def minimise(design_df: DataFrame, width: int, n: int, loss: str, l2: float,
+             tol: float = 1e-9, max_iter: int = 40, deltas: Sequence[float] | None = None) -> NewtonResult:
+    """Minimise mean loss + l2 / 2 * |w|^2 (intercept unpenalised); see :func:`minimise_all`."""
+    return minimise_all(design_df, width, n, [Objective(loss, l2=l2)], tol, max_iter, deltas)[0]
+
+
 # ----------------------------------------------------------------- scoring
 
 def margin_column(weights: Sequence[float], features: str = "features") -> Column:

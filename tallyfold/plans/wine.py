@@ -12,17 +12,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfold.functions.labels import rule_prediction
 from tallyfold.operators import metrics
 from tallyfold.operators.linear import (
-    GradientDescent, descend, design, margin_column, minimise, weights_frame)
+    GradientDescent, Objective, descend, design, margin_column, minimise, minimise_all, weights_frame)
 from tallyfold.operators.sampling import ordered_split, random_split
 from tallyfold.plans.common import (
     EXAMPLE_COLS, labeled_examples, labeled_parsed, report_models, write_and_split)
 from tallyfold.plans.models import load_weights, model_path, save_weights
 from tallyfold.session import new_path, save_table, table_path
-from tallyfold.sources.parse import at
+from tallyfold.sources.lines import LINE_KEY, LINE_SCHEMA
+from tallyfold.sources.parse import EXAMPLE, at, parse_labeled_lines
+from tallyfold.streaming.sinks import read_batches, run_to_end
+from tallyfold.streaming.sources import file_stream
 
 ALCOHOL_CUT = 10.5
 ORDERED_TRAIN_ROWS = 2939
@@ -254,6 +258,76 @@ def wine_gd_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
 PENALTY_WEIGHTS = "loss string, penalty string, index int, weight double, train_error double, test_error double"
 
 
+def wine_penalty_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic and hinge models with no, L1 and L2 penalty fitted to convergence on train, reported for each split.
+
+    A table without training examples gives no rows.
+    """
+    ex = random_split(parse_wine_lines(spark, data_dir), ["file_name", "line_no"], (0.6, 0.4), SPLIT_SEED)
+    aims = {(loss, penalty): Objective(loss, **({} if penalty == "none" else {penalty: PENALTY}))
+            for loss in ("logistic", "hinge") for penalty in ("none", "l1", "l2")}
+    d, width = design(ex.where(F.col("split") == "train"), width=11)
+    base = d.persist()
+    try:
+        n = base.count()
+        if not n:
+            return spark.createDataFrame([], PENALTY_REPORT)
+        fits = minimise_all(base, width, n, list(aims.values()))
+    finally:
+        base.unpersist()
+    report = report_models(ex, {f"{loss} {penalty}": fit.weights for (loss, penalty), fit in zip(aims, fits)})
+    fitted = spark.createDataFrame([(f"{loss} {penalty}", loss, penalty, fit.objective, fit.weights.tolist())
+                                    for (loss, penalty), fit in zip(aims, fits)],
+                                   "model string, loss string, penalty string, objective double, weights array<double>")
+    return report.join(F.broadcast(fitted), "model").select(*[column.split()[0] for column in PENALTY_REPORT.split(", ")])
+
+
+PENALTY = 0.01
+PENALTY_REPORT = ("loss string, penalty string, split string, n long, objective double, error_rate double, accuracy double, "
+                  "precision_1 double, recall_1 double, precision_0 double, recall_0 double, hard_auc double, weights array<double>")
+
+
+def file_scores(lines: DataFrame, weights: np.ndarray) -> DataFrame:
+    """A stream of wine lines as scored test examples: file_name, line_no, wrong, loss; each line once.
+
+    The keys of the lines seen are kept as state, so a line delivered again in
+    any later batch, or after a restart, is left out.
+    """
+    examples = parse_labeled_lines(lines, width=11, deduplicate=False).where(F.col("status") == EXAMPLE)
+    test = random_split(examples, LINE_KEY, (0.6, 0.4), SPLIT_SEED).where(F.col("split") == "test")
+    against = F.when(F.col("label") > 0, -margin_column(weights)).otherwise(margin_column(weights))
+    wrong = (margin_column(weights) > 0).cast("double") != F.col("label")
+    return (test.select(*LINE_KEY, wrong.cast("long").alias("wrong"), against.alias("against"))
+            .select(*LINE_KEY, "wrong", (F.greatest("against", F.lit(0.0)) + F.log1p(F.exp(-F.abs("against")))).alias("loss"))
+            .dropDuplicates(LINE_KEY))
+
+
+FILE_ERRORS = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("n", T.LongType()),
+                            T.StructField("errors", T.LongType()), T.StructField("loss", T.DoubleType())])
+
+
+def add_file_errors(batch: DataFrame, _id: int) -> DataFrame:
+    """The examples, errors and summed loss that one batch adds to each file."""
+    return batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.sum("wrong").alias("errors"), F.sum("loss").alias("loss"))
+
+
+def file_error_report(batches: DataFrame) -> DataFrame:
+    """Error rate and mean loss of each file over all batches."""
+    total = batches.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in ("n", "errors", "loss")])
+    return total.select("file_name", "n", "errors", (F.col("errors") / F.col("n")).alias("error_rate"),
+                        (F.col("loss") / F.col("n")).alias("mean_loss"))
+
+
+def stream_score_wine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model, then score the test lines with it as their files arrive: errors and mean loss per file."""
+    ex = random_split(parse_wine_lines(spark, data_dir), LINE_KEY, (0.6, 0.4), SPLIT_SEED)
+    saved, sink = new_path(spark, "wine_stream_model"), new_path(spark, "wine_scores-sink")
+    save_weights(spark, saved, _model_weights(_spark_logistic(ex.where(F.col("split") == "train"))))
+    arriving = file_stream(spark, table_path(data_dir, "wine_lines"), LINE_SCHEMA)
+    run_to_end(file_scores(arriving, load_weights(spark, saved)), sink, new_path(spark, "wine_scores-checkpoint"), add_file_errors)
+    return file_error_report(read_batches(spark, sink, FILE_ERRORS))
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts, precision and recall when examples with at least a given alcohol content are called class 1."""
     ex = wine_examples(spark, data_dir).withColumn("score", at(F.col("features"), 10))

@@ -23,6 +23,13 @@ def batch_writer(sink: str, per_batch: Callable[[DataFrame, int], DataFrame], pa
     return write
 
 
+#: State of streams lies on the executors' disks, and a checkpoint writes only what a batch changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def run_to_end(stream: DataFrame, sink: str, checkpoint: str,
                per_batch: Callable[[DataFrame, int], DataFrame], output_mode: str = "append",
                stop_after_batches: int | None = None, partition_by: str | None = None) -> None:
@@ -32,6 +39,8 @@ def run_to_end(stream: DataFrame, sink: str, checkpoint: str,
     have completed (a planned stop); starting again with the same checkpoint
     resumes from the first unfinished batch.
     """
+    for name, value in STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(name, value)
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_writer(sink, per_batch, partition_by))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     try:

@@ -8,6 +8,8 @@ it first rewritten for that.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,10 +66,21 @@ def stage_replay(df: DataFrame, path: str, batches: int = 8, rows_per_file: int
 
 
 def stage_landed_files(lines: DataFrame, path: str) -> None:
-    """Write each landed file's lines as a file of its own in a watched folder, all in one job."""
-    landing = F.concat_ws("-", F.date_format("landed_at", "yyyyMMddHHmmss"), F.hex(F.xxhash64("file_name", "landed_at")))
+    """Write each landed file's lines as a file of its own in a watched folder, all in one job.
+
+    A file stream takes files by their time.  They are written in parallel, so
+    afterwards they get times in landing order, where the store can set them.
+    """
+    spark = lines.sparkSession
+    landing = F.concat_ws("-", F.date_format("landed_at", "yyyyMMddHHmmssSSSSSS"), F.hex(F.xxhash64("file_name", "landed_at")))
     (lines.withColumn("landing", landing).repartitionByRange("landing").sortWithinPartitions("landing", "line_no")
      .write.partitionBy("landing").parquet(path))
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/landing=*/*.parquet")
+    store = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    first = int(time.time() * 1000)
+    # The listing is sorted by path, which begins with the landing time.
+    for place, file in enumerate(store.globStatus(pattern)):
+        store.setTimes(file.getPath(), first + place, -1)
 
 
 def stage_shards(records: DataFrame, path: str) -> None:
@@ -75,10 +88,18 @@ def stage_shards(records: DataFrame, path: str) -> None:
     records.write.partitionBy("shard").parquet(path)
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of a folder, ``files_per_batch`` new files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(path))
+#: New input that a micro-batch takes at most, about what a thousand executors read in one wave of tasks.
+BATCH_BYTES = 256 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder.
+
+    A micro-batch takes ``BATCH_BYTES`` of new files, so that it fills a
+    cluster, or ``files_per_batch`` files where a job needs them apart.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("recursiveFileLookup", "true").parquet(path)
 
 
 def _as_records(frame: DataFrame, record_id: Column, ts: str, topic: Column, shard: Column, value: str) -> DataFrame:

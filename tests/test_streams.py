@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tallyfold.plans import streams
 from tallyfold.session import table_path
 from tallyfold.streaming import counts
-from tallyfold.streaming.sources import MESSAGE_SCHEMA
+from tallyfold.streaming.sinks import run_to_end
+from tallyfold.streaming.sources import LANDED_SCHEMA, MESSAGE_SCHEMA, file_stream, stage_landed_files
 
 
 def _batch_words(spark, data_dir):
@@ -82,3 +83,24 @@ def test_distinct_tags_estimate_within_error(spark, small_dir):
     for r in streams.distinct_tags_estimate(spark, small_dir).collect():
         true = exact.get(r["window_start"], 0)
         assert abs(r["distinct_tags_est"] - true) <= max(0.05 * true, 2)
+
+
+def test_landed_files_are_staged_in_landing_order(spark, small_dir, tmp_path):
+    lines = spark.read.schema(LANDED_SCHEMA).parquet(table_path(small_dir, "landed_lines"))
+    stage_landed_files(lines, str(tmp_path / "landed"))
+    staged = spark.read.parquet(str(tmp_path / "landed"))
+    files = staged.select("file_name", "landed_at", F.col("_metadata.file_path").alias("path"),
+                          F.col("_metadata.file_modification_time").alias("time")).distinct().collect()
+    assert len(files) == lines.select("file_name", "landed_at").distinct().count() == len({r["time"] for r in files})
+    in_order = [r["landed_at"] for r in sorted(files, key=lambda r: r["time"])]
+    assert in_order == sorted(in_order)
+
+
+def test_a_batch_takes_many_files_unless_told_otherwise(spark, tmp_path):
+    table = str(tmp_path / "records")
+    spark.range(60).selectExpr("id AS msg_id").repartition(6).write.parquet(table)
+    schema = "msg_id long"
+    for limit, batches in ((None, 1), (2, 3)):
+        sink = str(tmp_path / f"sink-{limit}")
+        run_to_end(file_stream(spark, table, schema, limit), sink, str(tmp_path / f"checkpoint-{limit}"), lambda batch, _id: batch)
+        assert spark.read.parquet(sink).select("batch_id").distinct().count() == batches
