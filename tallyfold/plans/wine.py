@@ -324,7 +324,8 @@ def stream_score_wine(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, sink = new_path(spark, "wine_stream_model"), new_path(spark, "wine_scores-sink")
     save_weights(spark, saved, _model_weights(_spark_logistic(ex.where(F.col("split") == "train"))))
     arriving = file_stream(spark, table_path(data_dir, "wine_lines"), LINE_SCHEMA)
-    run_to_end(file_scores(arriving, load_weights(spark, saved)), sink, new_path(spark, "wine_scores-checkpoint"), add_file_errors)
+    run_to_end(file_scores(arriving, load_weights(spark, saved)), sink, new_path(spark, "wine_scores-checkpoint"), add_file_errors,
+               disk_state=True)
     return file_error_report(read_batches(spark, sink, FILE_ERRORS))
 
 

@@ -23,7 +23,7 @@ def batch_writer(sink: str, per_batch: Callable[[DataFrame, int], DataFrame], pa
     return write
 
 
-#: State of streams lies on the executors' disks, and a checkpoint writes only what a batch changed.
+#: For state on the executors' disks, of which a checkpoint writes only what a batch changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -32,17 +32,24 @@ STATE_SETTINGS = {
 
 def run_to_end(stream: DataFrame, sink: str, checkpoint: str,
                per_batch: Callable[[DataFrame, int], DataFrame], output_mode: str = "append",
-               stop_after_batches: int | None = None, partition_by: str | None = None) -> None:
+               stop_after_batches: int | None = None, partition_by: str | None = None,
+               disk_state: bool = False) -> None:
     """Run a stream over all available input, writing each batch idempotently.
 
     With ``stop_after_batches`` the query is stopped once that many batches
     have completed (a planned stop); starting again with the same checkpoint
-    resumes from the first unfinished batch.
+    resumes from the first unfinished batch.  ``disk_state`` keeps the stream's
+    state on the executors' disks, for state that grows with the input.
     """
-    for name, value in STATE_SETTINGS.items():
-        stream.sparkSession.conf.set(name, value)
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in STATE_SETTINGS} if disk_state else {}
+    for name in before:
+        conf.set(name, STATE_SETTINGS[name])
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(batch_writer(sink, per_batch, partition_by))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # A stream keeps the settings that it was started with.
+    for name, value in before.items():
+        conf.unset(name) if value is None else conf.set(name, value)
     try:
         if stop_after_batches is None:
             query.awaitTermination()

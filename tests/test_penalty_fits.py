@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyfold.operators import linear
 from tallyfold.operators.sampling import random_split
 from tallyfold.plans import wine
-from tallyfold.session import new_path, table_path
+from tallyfold.session import local_path, new_path, table_path
 from tallyfold.sources.lines import LINE_SCHEMA
-from tallyfold.streaming.sinks import STATE_SETTINGS, read_batches, run_to_end
+from tallyfold.streaming.sinks import read_batches, run_to_end
 from tallyfold.streaming.sources import file_stream, stage_replay
 
 
@@ -73,7 +75,7 @@ def test_stream_scores_do_not_depend_on_batches_or_restarts(spark, small_dir):
     lines.coalesce(1).write.mode("append").parquet(path)
     for stop in (1, None):
         scores = wine.file_scores(file_stream(spark, path, LINE_SCHEMA, files), weights)
-        run_to_end(scores, sink, checkpoint, wine.add_file_errors, stop_after_batches=stop)
+        run_to_end(scores, sink, checkpoint, wine.add_file_errors, stop_after_batches=stop, disk_state=True)
     found = {r["file_name"]: r for r in wine.file_error_report(read_batches(spark, sink, wine.FILE_ERRORS)).collect()}
     expected = {}
     for r in test.collect():
@@ -86,4 +88,4 @@ def test_stream_scores_do_not_depend_on_batches_or_restarts(spark, small_dir):
     for name, (n, errors, loss) in expected.items():
         assert (found[name]["n"], found[name]["errors"]) == (n, errors)
         assert found[name]["mean_loss"] == pytest.approx(loss / n)
-    assert all(spark.conf.get(name) == value for name, value in STATE_SETTINGS.items())
+    assert list(Path(local_path(checkpoint)).rglob("*.changelog"))
