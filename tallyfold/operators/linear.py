@@ -451,7 +451,7 @@ def _newton_steps(width: int, n: int, aim: Objective, tol: float, max_iter: int,
             passes += 1
             log.debug("objective %.12g, gap %.3g at delta=%s", value, gap, delta)
             if gap <= HINGE_GAP * value:
-                return NewtonResult(w, value, passes)
+                return NewtonResult(w, float(value), passes)
     # Smoothed this little, the hinge differs from the plain one by less than rounding.
     objective = (yield from values([w], 1e-12))[0] if loss == "hinge" else f0
     return NewtonResult(w, float(objective), passes + 1)

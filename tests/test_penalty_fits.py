@@ -61,6 +61,14 @@ def test_penalty_report_holds_minimal_objectives_and_matching_metrics(spark, sma
                 assert _objective(*kind, x["train"], y["train"], w + step) >= r["objective"] - 1e-4
 
 
+def test_a_hinge_fit_that_ends_early_can_be_reported(spark, monkeypatch):
+    monkeypatch.setattr(linear, "HINGE_GAP", 1.0)
+    design = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0), (0.4, 1.0)], "x0 double, y double").coalesce(1).persist()
+    found = linear.minimise(design, 1, 3, "hinge", 0.01, deltas=[0.5, 5e-4])
+    assert spark.createDataFrame([(found.objective,)], "objective double").first()["objective"] == found.objective
+    design.unpersist()
+
+
 def test_stream_scores_do_not_depend_on_batches_or_restarts(spark, small_dir):
     once = {r["file_name"]: r for r in wine.stream_score_wine(spark, small_dir).collect()}
     ex = random_split(wine.wine_examples(spark, small_dir), ["file_name", "line_no"], (0.6, 0.4), wine.SPLIT_SEED)
