@@ -7,7 +7,7 @@ check.  Windows are aligned to the Unix epoch by event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import decode_utf8, hashtags, split_words
@@ -58,16 +58,35 @@ def tag_counts(posts: DataFrame, lengths_seconds: list[int], time_col: str = "cr
     return out
 
 
+#: Window starts that one group of :func:`slices_to_windows` covers, in seconds.
+SPAN_SECONDS = 3600
+
+
 def slices_to_windows(slice_counts: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
     """Sliding-window counts from per-slide counts: each slice adds to every window covering it.
 
     ``slice_counts`` holds (slice_start, word, count) on slide-aligned slices;
     a window [s, s + length) covers the slices s, s + slide, ... so the slice
-    at t contributes to windows starting at t, t - slide, ..., t - length + slide.
+    at t enters the count of the window starting at t - length + slide and
+    leaves it after the one starting at t.  Only these changes are shuffled and
+    summed up, by word and span of time, so that a frequent word is dealt out;
+    the windows between two changes share a count and are listed last.
     """
-    per = length_seconds // slide_seconds
-    offsets = F.sequence(F.lit(0), F.lit(per - 1))
-    start = F.col("slice_start").cast("long") - F.col("k") * F.lit(slide_seconds)
-    return (slice_counts.select("slice_start", "word", "count", F.explode(offsets).alias("k"))
-            .select(F.timestamp_seconds(start).alias("window_start"), "word", "count")
-            .groupBy("window_start", "word").agg(F.sum("count").cast("long").alias("count")))
+    span = SPAN_SECONDS // slide_seconds * slide_seconds
+    last = F.col("slice_start").cast("long")
+    first = last - (length_seconds - slide_seconds)
+    spans = F.sequence(F.floor(first / span), F.floor(last / span))
+    # A slice that stays in the count up to the end of a span needs no row for leaving it.
+    enters = F.struct(F.greatest("first", F.col("span") * span).alias("at"), F.col("count").alias("change"))
+    leaves = F.struct((F.col("last") + slide_seconds).alias("at"), (-F.col("count")).alias("change"))
+    end = (F.col("span") + 1) * span
+    changes = (slice_counts.select("word", "count", first.alias("first"), last.alias("last"), F.explode(spans).alias("span"))
+               .select("span", "word", F.inline(F.when(F.col("last") + slide_seconds < end, F.array(enters, leaves))
+                                                .otherwise(F.array(enters))))
+               .repartition("span", "word").groupBy("span", "word", "at").agg(F.sum("change").alias("change")))
+    in_time = Window.partitionBy("span", "word").orderBy("at")
+    runs = changes.select("word", "at", F.sum("change").over(in_time).alias("count"),
+                          F.lead("at").over(in_time).alias("next"), end.alias("end")).where(F.col("count") > 0)
+    starts = F.sequence(F.col("at"), F.coalesce("next", "end") - slide_seconds, F.lit(slide_seconds).cast("long"))
+    return (runs.select("word", "count", F.explode(starts).alias("start"))
+            .select(F.timestamp_seconds("start").alias("window_start"), "word", F.col("count").cast("long").alias("count")))

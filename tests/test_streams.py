@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tallyfold.plans import streams
@@ -44,6 +46,21 @@ def test_sliding_equals_sum_of_slices(spark, small_dir):
     assert _as_set(streams.sliding_word_count(spark, small_dir), cols) == _as_set(expected, cols)
 
 
+def test_windows_from_slices_are_listed_after_the_last_shuffle(spark):
+    # Slices around the epoch and the borders of hours, some of them with a gap longer than a window.
+    slices = {(start + 2 * i, word): i + 1 for start in (-610, 3000, 7196) for i in range(5) for word in ("a", "b")[:1 + i % 2]}
+    frame = spark.createDataFrame([(t, w, n) for (t, w), n in slices.items()], "t long, word string, count long")
+    windows = counts.slices_to_windows(frame.select(F.timestamp_seconds("t").alias("slice_start"), "word", "count"), 600, 2)
+    expected = Counter()
+    for (t, word), n in slices.items():
+        expected.update({(t - 2 * k, word): n for k in range(300)})
+    rows = windows.select(F.col("window_start").cast("long").alias("start"), "word", "count").collect()
+    assert len(rows) == len(expected)
+    assert {(r["start"], r["word"]): r["count"] for r in rows} == expected
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
+
+
 def test_sharded_equals_all_records(spark, small_dir):
     expected = counts.window_word_counts(_batch_words(spark, small_dir), "2 seconds")
     cols = ["window_start", "word", "count"]
