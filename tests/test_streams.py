@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.plans import streams
 from tallyfold.session import table_path
 from tallyfold.streaming import counts
-from tallyfold.streaming.sinks import run_to_end
+from tallyfold.streaming.sinks import LOCAL_CHECKPOINT_SETTINGS, SMALL_BATCH_SETTINGS, run_to_end
 from tallyfold.streaming.sources import LANDED_SCHEMA, MESSAGE_SCHEMA, file_stream, stage_landed_files
 
 
@@ -121,3 +121,29 @@ def test_a_batch_takes_many_files_unless_told_otherwise(spark, tmp_path):
         sink = str(tmp_path / f"sink-{limit}")
         run_to_end(file_stream(spark, table, schema, limit), sink, str(tmp_path / f"checkpoint-{limit}"), lambda batch, _id: batch)
         assert spark.read.parquet(sink).select("batch_id").distinct().count() == batches
+
+
+def test_small_batches_keep_only_the_log_that_a_restart_needs(spark, tmp_path):
+    settings = {"spark.sql.streaming.minBatchesToRetain": "2", "spark.sql.streaming.fileSource.log.compactInterval": "3"}
+    table, sink, checkpoint = (str(tmp_path / name) for name in ("records", "sink", "checkpoint"))
+    changed = [*SMALL_BATCH_SETTINGS, *LOCAL_CHECKPOINT_SETTINGS]
+    before = [spark.conf.get(name, None) for name in changed]
+
+    def run():
+        run_to_end(file_stream(spark, table, "id long", 1), sink, checkpoint, lambda batch, _id: batch, small_batches=True)
+
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        spark.range(0, 7, 1, 7).write.parquet(table)
+        run()
+        log = {path.name for path in (tmp_path / "checkpoint" / "sources" / "0").iterdir()}
+        assert "2.compact" in log and not log & {"0", "1"}
+        spark.range(7, 8).coalesce(1).write.mode("append").parquet(table)
+        run()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [spark.conf.get(name, None) for name in changed] == before
+    rows = spark.read.parquet(sink).collect()
+    assert sorted(r["id"] for r in rows) == list(range(8)) and len({r["batch_id"] for r in rows}) == 8
